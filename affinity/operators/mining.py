@@ -30,33 +30,63 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items_col: str = "
     its count ``freq``. N counts every non-NULL basket. Fitting runs Spark jobs at once.
     """
     src = baskets.select(F.array_distinct(F.col(items_col)).alias("items")).filter(F.col("items").isNotNull())
-    fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
+    parts = int(num_partitions or max(2 * src.sparkSession.sparkContext.defaultParallelism, src.rdd.getNumPartitions()))
+    fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0, numPartitions=parts)
     model = fp.fit(src)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    # FP-Growth leaves its output where the conditional trees were mined, which is
+    # uneven; spreading it evenly keeps every later stage over itemsets balanced.
+    return (model.freqItemsets.repartition(parts)
+            .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")))
 
 
-def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
+def frequent_itemsets_min_count(baskets: DataFrame, count: int, items_col: str = "items",
+                                num_partitions: int | None = None) -> DataFrame:
+    """Itemsets held by at least ``count`` of the given baskets, whatever their number.
+
+    Used when baskets were pruned to frequent items beforehand and the basket count
+    that defines support differs from the number of rows."""
+    rows = baskets.count()
+    if rows == 0 or count > rows:
+        return empty_itemsets(baskets, items_col)
+    return frequent_itemsets(baskets, max(count - 0.5, 0.5) / rows, items_col, num_partitions)
+
+
+def empty_itemsets(baskets: DataFrame, items_col: str = "items") -> DataFrame:
+    """A typed empty itemset table, for inputs without baskets."""
+    t = baskets.schema[items_col].dataType.simpleString()
+    return baskets.sparkSession.createDataFrame([], f"items {t}, freq bigint")
+
+
+def rules_from_itemsets(itemsets: DataFrame, n: int | None, min_confidence: float,
+                        by: list[str] | None = None) -> DataFrame:
     """One-consequent rules ``A -> c`` for every frequent itemset ``S = A + c`` with
     ``|S| >= 2`` and ``f(S)/f(A) >= min_confidence``.
 
     Frequent itemsets are closed under subsets, so ``A`` and ``{c}`` are always found.
-    The single-item table is bounded by the number of frequent items.
+    The single-item table is bounded by the number of frequent items. With ``by``, the
+    itemsets of several groups are handled at once: ``by`` columns are join keys and the
+    basket count of each group is read from the itemsets' ``_n`` column.
     """
-    if not n:
+    by = list(by or [])
+    if not by and not n:
         return _empty_rules(itemsets)
-    nd = F.lit(float(n))
+    nd = F.col("_n").cast("double") if by else F.lit(float(n))
+    keep = by + (["_n"] if by else [])
+    # Arrays are joined through a 64-bit hash of their text; equality of the arrays
+    # themselves is checked after the join, so a hash collision cannot pair wrong sets.
     cand = (itemsets.filter(F.size("items") >= 2)
-            .select(F.col("items").alias("_s"), F.col("freq").alias("_fs"), F.explode("items").alias("_c"))
-            .withColumn("_a", F.array_remove("_s", F.col("_c"))))
-    ante = itemsets.select(F.col("items").alias("_a"), F.col("freq").alias("_fa"))
-    single = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_c"), F.col("freq").alias("_fc"))
+            .select(*keep, F.col("items").alias("_s"), F.col("freq").alias("_fs"), F.explode("items").alias("_c"))
+            .withColumn("_a", F.array_remove("_s", F.col("_c")))
+            .withColumn("_h", F.xxhash64("_a")))
+    ante = itemsets.select(*by, F.col("items").alias("_a2"), F.col("freq").alias("_fa"), F.xxhash64("items").alias("_h"))
+    single = itemsets.filter(F.size("items") == 1).select(*by, F.col("items")[0].alias("_c"), F.col("freq").alias("_fc"))
     conf = F.col("_fs") / F.col("_fa")
-    return (cand.join(ante, "_a").join(single, "_c")
+    return (cand.join(ante.hint("shuffle_hash"), by + ["_h"]).filter(F.col("_a") == F.col("_a2"))
+            .join(single, by + ["_c"])
             .withColumn("confidence", conf)
             .filter(F.col("confidence") >= F.lit(float(min_confidence)))
-            .select(F.col("_a").alias("antecedent"),
+            .select(*by,
+                    F.col("_a").alias("antecedent"),
                     F.array(F.col("_c")).alias("consequent"),
                     "confidence",
                     (F.col("confidence") / (F.col("_fc") / nd)).alias("lift"),

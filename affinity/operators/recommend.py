@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 USER = "hash_watcher_id"
 
 
-def _antecedent_key(ante: DataFrame, item_freq: DataFrame | None) -> DataFrame:
+def _antecedent_key(ante: DataFrame, item_freq: dict | None) -> DataFrame:
     """Key every antecedent by one of its items: the rarest one when item frequencies
     are given, else the first. A basket can only hold an antecedent if it holds its
     key, and keying by the rarest item keeps the candidate list of common items short.
-    ``item_freq`` has one row per frequent item, so it is bounded and broadcast."""
-    if item_freq is None:
+
+    ``item_freq`` maps each frequent item to its basket count. Frequent items number
+    at most (total basket size / minimum count), so the map is bounded by the mining
+    parameters and travels as one literal."""
+    if not item_freq:
         return ante.withColumn("_key", F.col("_ante")[0])
-    freq = F.broadcast(item_freq.select(F.col("item").alias("_key"), F.col("freq").alias("_f")))
-    keys = (ante.select("_ante").distinct()
-            .select("_ante", F.explode("_ante").alias("_key"))
-            .join(freq, "_key", "left")
-            .groupBy("_ante").agg(F.min_by("_key", F.struct(F.coalesce("_f", F.lit(0)), "_key")).alias("_key")))
-    return ante.join(keys, "_ante")
+    keys = sorted(item_freq)
+    fmap = F.map_from_arrays(F.lit(keys), F.lit([int(item_freq[k]) for k in keys]))
+    ranked = F.transform("_ante", lambda x: F.struct(F.coalesce(F.element_at(fmap, x), F.lit(0)).alias("f"), x.alias("x")))
+    return ante.withColumn("_key", F.array_min(ranked)["x"])
 
 
 def _maybe_broadcast(df: DataFrame, n_rows: int | None, max_rows: int) -> DataFrame:
@@ -34,7 +35,7 @@ def _probe(baskets: DataFrame, index: DataFrame, items_col: str, user_col: str)
 
 def matching_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items", user_col: str = USER,
                    n_rules: int | None = None, max_broadcast_rules: int = 500_000,
-                   item_freq: DataFrame | None = None) -> DataFrame:
+                   item_freq: dict | None = None) -> DataFrame:
     """Every (user, rule) pair whose antecedent is a subset of the user's items, with
     the rule's consequent ``_cons`` and metrics.
 
@@ -49,7 +50,7 @@ def matching_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items
 
 def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", user_col: str = USER,
               out_col: str = "prediction", n_rules: int | None = None,
-              max_broadcast_rules: int = 500_000, item_freq: DataFrame | None = None) -> DataFrame:
+              max_broadcast_rules: int = 500_000, item_freq: dict | None = None) -> DataFrame:
     """Add ``out_col``: the sorted distinct consequents of every rule whose antecedent is
     a subset of the basket, less items already in it; ``[]`` when nothing matches.
 
@@ -81,7 +82,7 @@ def evaluate(predictions: DataFrame, pred_col: str = "prediction", held_col: str
 
 def top_recommendations(baskets: DataFrame, rules: DataFrame, k: int = 3, items_col: str = "items",
                         user_col: str = USER, n_rules: int | None = None,
-                        max_broadcast_rules: int = 500_000, item_freq: DataFrame | None = None) -> DataFrame:
+                        max_broadcast_rules: int = 500_000, item_freq: dict | None = None) -> DataFrame:
     """Per user, the ``k`` best new items: score is the highest confidence of a
     matching rule recommending the item, ties broken by the highest lift, then the
     item. A user has at most one candidate per item, so the window is bounded."""

@@ -64,7 +64,9 @@ class AffinityRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self.store.table("distinct_pairs", lambda: C.distinct_pairs(self.valid, self.u, self.i))
+        """Distinct pairs of the valid rows with their attributes filled, as the original
+        job did; the fill only touches columns the pairs drop, so Spark prunes it."""
+        return self.store.table("distinct_pairs", lambda: C.distinct_pairs(self.filled, self.u, self.i))
 
     @cached_property
     def category_counts(self) -> DataFrame:
@@ -183,8 +185,11 @@ class AffinityRun:
 
     # ---- mining ---------------------------------------------------------------
     def itemsets_at(self, min_support: float) -> DataFrame:
-        return self.store.table(f"itemsets_s{min_support!r}", lambda: M.frequent_itemsets(
-            self.train, min_support, num_partitions=self.cfg.fpgrowth_partitions))
+        def build():
+            if not self.basket_counts["n_train"]:
+                return M.empty_itemsets(self.train)
+            return M.frequent_itemsets(self.train, min_support, num_partitions=self.cfg.fpgrowth_partitions)
+        return self.store.table(f"itemsets_s{min_support!r}", build)
 
     def rules_at(self, min_support: float, min_confidence: float) -> DataFrame:
         n = self.basket_counts["n_train"]
@@ -253,11 +258,12 @@ class AffinityRun:
     def held_out(self) -> DataFrame:
         return B.leave_last_out(self.test, self.u)
 
-    @property
-    def item_freq(self) -> DataFrame:
-        """Basket counts of the frequent single items of the attempt used."""
-        return (self.itemsets.filter(F.size("items") == 1)
-                .select(F.col("items")[0].alias("item"), "freq"))
+    @cached_property
+    def item_freq(self) -> dict:
+        """Basket counts of the frequent single items of the attempt used; bounded by
+        (total basket size / minimum count)."""
+        rows = self.itemsets.filter(F.size("items") == 1).select(F.col("items")[0], "freq").collect()
+        return {r[0]: r[1] for r in rows}
 
     def predictions(self, rules: DataFrame, n_rules: int, baskets: DataFrame | None = None,
                     items_col: str = "history", out_col: str = "prediction") -> DataFrame:
