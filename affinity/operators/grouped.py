@@ -27,8 +27,9 @@ def grouped_itemsets(baskets: DataFrame, group_col: str, min_support: float,
     """Frequent itemsets of every group: columns ``group_col, items, freq, _n``."""
     stats = baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).collect()
     if not stats:
+        gtype = baskets.schema[group_col].dataType.simpleString()
         return baskets.sparkSession.createDataFrame(
-            [], baskets.select(group_col).schema.add("items", "array<string>").add("freq", "bigint").add("_n", "bigint"))
+            [], f"`{group_col}` {gtype}, items array<string>, freq bigint, _n bigint")
     # One row per group: the group table is a dimension (platforms, countries, periods).
     groups = [(r[0], int(r[1]), min_count(min_support, int(r[1]))) for r in stats]
     gid = {g: k for k, (g, _, _) in enumerate(groups)}

@@ -41,12 +41,23 @@ def mine_pairs(pairs: DataFrame, user_col: str, item_col: str, min_support: floa
     return M.rules_from_itemsets(its, n, min_confidence)
 
 
-def video_rules(log: DataFrame, videos: DataFrame) -> DataFrame:
-    """Rules between individual videos: valid watchers, videos present in the catalogue."""
+def video_rules(log: DataFrame, videos: DataFrame, quantile: float = 0.99) -> DataFrame:
+    """Rules between individual videos: valid watchers, videos present in the catalogue.
+
+    As for categories, watchers with more distinct videos than the exact ``quantile``
+    of all watchers are set aside as bots first: the kiosk and crawler accounts share
+    hundreds of videos, and every subset of what they share would otherwise be a
+    frequent itemset."""
+    from affinity.operators.cleaning import activity_cutoff, scalar
     pairs = (log.filter(F.col(USER).isNotNull() & (norm_user(USER) != "") & F.col("video_id").isNotNull())
              .select(norm_user(USER).alias(USER), "video_id")
              .join(videos.select("video_id"), "video_id", "left_semi")
              .distinct())
+    counts = pairs.groupBy(USER).agg(F.count(F.lit(1)).alias("n_item"))
+    cutoff = scalar(activity_cutoff(counts, quantile))
+    if cutoff is not None:
+        keep = counts.filter(F.col("n_item") <= F.lit(cutoff)).select(USER)
+        pairs = pairs.join(keep, USER, "left_semi")
     return mine_pairs(pairs, USER, "video_id")
 
 
