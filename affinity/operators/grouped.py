@@ -25,11 +25,19 @@ _SEP = "\u0001"
 def grouped_itemsets(baskets: DataFrame, group_col: str, min_support: float,
                      items_col: str = "items", num_partitions: int | None = None) -> DataFrame:
     """Frequent itemsets of every group: columns ``group_col, items, freq, _n``."""
+    its, gval = _itemsets_by_id(baskets, group_col, min_support, items_col, num_partitions)
+    return its.select(gval.alias(group_col), "items", "freq", "_n")
+
+
+def _itemsets_by_id(baskets: DataFrame, group_col: str, min_support: float,
+                    items_col: str = "items", num_partitions: int | None = None):
+    """Itemsets keyed by a non-NULL group number ``_gid``, and the expression that turns
+    ``_gid`` back into the group value (NULL groups included)."""
     stats = baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).collect()
     if not stats:
-        gtype = baskets.schema[group_col].dataType.simpleString()
-        return baskets.sparkSession.createDataFrame(
-            [], f"`{group_col}` {gtype}, items array<string>, freq bigint, _n bigint")
+        gtype = baskets.schema[group_col].dataType
+        empty = baskets.sparkSession.createDataFrame([], "_gid int, items array<string>, freq bigint, _n bigint")
+        return empty, F.lit(None).cast(gtype)
     # One row per group: the group table is a dimension (platforms, countries, periods).
     groups = [(r[0], int(r[1]), min_count(min_support, int(r[1]))) for r in stats]
     gid = {g: k for k, (g, _, _) in enumerate(groups)}
@@ -65,12 +73,14 @@ def grouped_itemsets(baskets: DataFrame, group_col: str, min_support: float,
     gtype = baskets.schema[group_col].dataType
     from_id = (F.map_from_arrays(F.lit([gid[g] for g in non_null]), F.lit(non_null)) if non_null else None)
     gval = (F.element_at(from_id, F.col("_gid")) if from_id is not None else F.lit(None)).cast(gtype)
-    return (out.filter(F.col("freq") >= F.element_at(thr, F.col("_gid")))
-            .select(gval.alias(group_col), "items", "freq", F.element_at(nmap, F.col("_gid")).cast("bigint").alias("_n")))
+    its = (out.filter(F.col("freq") >= F.element_at(thr, F.col("_gid")))
+           .select("_gid", "items", "freq", F.element_at(nmap, F.col("_gid")).cast("bigint").alias("_n")))
+    return its, gval
 
 
 def grouped_rules(baskets: DataFrame, group_col: str, min_support: float, min_confidence: float,
                   items_col: str = "items") -> DataFrame:
     """Association rules mined separately per group, with the group column first."""
-    its = grouped_itemsets(baskets, group_col, min_support, items_col)
-    return rules_from_itemsets(its, None, min_confidence, by=[group_col])
+    its, gval = _itemsets_by_id(baskets, group_col, min_support, items_col)
+    rules = rules_from_itemsets(its, None, min_confidence, by=["_gid"])
+    return rules.select(gval.alias(group_col), *[c for c in rules.columns if c != "_gid"])

@@ -10,6 +10,7 @@ the first uncommitted day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,6 @@ def day_batch(log: DataFrame, day: dt.date, arrival_col: str = "ingested_at") ->
     return log.filter((F.col(arrival_col) >= F.lit(start)) & (F.col(arrival_col) < F.lit(end)))
 
 
-def _progress(store: StageStore, key: str) -> list[str]:
-    return store.meta(key)["days"] if store.done(key) else []
-
-
 # ---- basket table, merged day by day --------------------------------------------------
 def merge_basket_day(stored: DataFrame | None, batch: DataFrame, day: dt.date) -> DataFrame:
     """Merge one day's valid rows into the basket table: new users are inserted, known
@@ -61,18 +58,17 @@ def merge_basket_day(stored: DataFrame | None, batch: DataFrame, day: dt.date) -
 def daily_basket_upsert(spark: SparkSession, log: DataFrame, root: str,
                         days: list[dt.date] | None = None) -> DataFrame:
     """Merge every ingest day, in date order, into the basket table stored under
-    ``root``; returns the table after the last merged day."""
+    ``root``; returns the table after the last merged day. Each merged version is
+    committed together with the list of days it covers."""
     store = StageStore(spark, root)
-    done = _progress(store, "baskets_progress")
-    current = store.read("baskets_current") if store.done("baskets_current") else None
+    stage = "baskets"
+    done = store.meta(stage)["days"] if store.done(stage) else []
+    current = store.read(stage) if store.done(stage) else None
     for day in (days if days is not None else ingest_days(log)):
         if day.isoformat() in done:
             continue
-        merged = merge_basket_day(current, day_batch(log, day), day)
-        path_stage = "baskets_current"
-        current = store.write(path_stage, merged)
         done = done + [day.isoformat()]
-        store.commit("baskets_progress", None, {"days": done})
+        current = store.write(stage, merge_basket_day(current, day_batch(log, day), day), {"days": done})
     if current is None:
         return spark.createDataFrame([], f"{USER} string, items array<string>, first_day date, last_changed_day date")
     return current
@@ -105,9 +101,9 @@ def daily_pair_append(spark: SparkSession, log: DataFrame, root: str,
         key = day.isoformat()
         if key in parts:
             continue
-        stage = f"pairs_{key}"
-        store.write(stage, new_pairs_of_day(day_batch(log, day), table(), day))
-        parts[key] = store._commits()[stage]["path"]
+        path = f"{store.root}/pairs/{key}-{uuid.uuid4().hex}"
+        new_pairs_of_day(day_batch(log, day), table(), day).write.parquet(path)
+        parts[key] = path
         store.commit("pairs_progress", None, {"parts": sorted(parts.items())})
     out = table()
     return out if out is not None else spark.createDataFrame([], schema)

@@ -11,11 +11,14 @@ _HERE = Path(__file__).resolve().parent
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> SQL text, from the ``.sql`` files of this folder."""
-    base = (_HERE / "_clean_chain.sql").read_text()
+    parts = {"-- @clean_chain": (_HERE / "_clean_chain.sql").read_text(),
+             "-- @mine_chain": (_HERE / "_mine_chain.sql").read_text()}
     out = {}
     for f in sorted(_HERE.glob("*.sql")):
         if f.name.startswith("_"):
             continue
         body = f.read_text()
-        out[f.stem] = body.replace("-- @clean_chain", base) if "-- @clean_chain" in body else body
+        for marker, text in parts.items():
+            body = body.replace(marker, text)
+        out[f.stem] = body
     return out
