@@ -243,6 +243,11 @@ def best_rule(spark, data_dir):
     return affinity_run(spark, data_dir).best
 
 
+def support_sweep_counts(spark, data_dir):
+    """Itemset and rule counts at supports from 0.05 down to 0.0001 (confidence 0.10)."""
+    return affinity_run(spark, data_dir).support_sweep((0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0005, 0.0001))
+
+
 def baskets_to_ranked_rules(spark, data_dir):
     run = affinity_run(spark, data_dir)
     run.train, run.test, run.attempts, run.quality_rules

@@ -184,18 +184,41 @@ class AffinityRun:
         return B.basket_stats(self.counts["n_baskets_all"], self.baskets)
 
     # ---- mining ---------------------------------------------------------------
+    def _min_count(self, min_support: float) -> int:
+        return M.min_count(min_support, self.basket_counts["n_train"])
+
     def itemsets_at(self, min_support: float) -> DataFrame:
+        """Frequent itemsets of the training baskets. Stored by minimum count, so
+        supports that need the same count share one fit."""
+        m = self._min_count(min_support)
+
         def build():
             if not self.basket_counts["n_train"]:
                 return M.empty_itemsets(self.train)
             return M.frequent_itemsets(self.train, min_support, num_partitions=self.cfg.fpgrowth_partitions)
-        return self.store.table(f"itemsets_s{min_support!r}", build)
+        return self.store.table(f"itemsets_m{m}", build)
 
     def rules_at(self, min_support: float, min_confidence: float) -> DataFrame:
         n = self.basket_counts["n_train"]
-        return self.store.table(f"rules_s{min_support!r}_c{min_confidence!r}", lambda: M.rules_from_itemsets(
+        m = self._min_count(min_support)
+        return self.store.table(f"rules_m{m}_c{min_confidence!r}", lambda: M.rules_from_itemsets(
             self.itemsets_at(min_support), n, min_confidence))
 
+    def support_sweep(self, supports, min_confidence: float = 0.10) -> DataFrame:
+        """Itemset count, rule count and longest itemset at each support. Itemsets and
+        rules at a higher support are those at the lowest one whose count reaches the
+        higher minimum, so one fit at the lowest support serves every level."""
+        supports = sorted(supports, reverse=True)
+        lowest = supports[-1]
+        its = self.itemsets_at(lowest)
+        rules = self.rules_at(lowest, min_confidence)
+        ms = [self._min_count(s) for s in supports]
+        a = its.agg(*[F.count_if(F.col("freq") >= m).alias(f"i{k}") for k, m in enumerate(ms)],
+                    *[F.max(F.when(F.col("freq") >= m, F.size("items"))).alias(f"x{k}") for k, m in enumerate(ms)]).first()
+        b = rules.agg(*[F.count_if(F.col("support_count") >= m).alias(f"r{k}") for k, m in enumerate(ms)]).first()
+        rows = [(float(s), int(a[f"i{k}"] or 0), int(b[f"r{k}"] or 0), int(a[f"x{k}"] or 0)) for k, s in enumerate(supports)]
+        return self.spark.createDataFrame(rows, "min_support double, n_itemsets bigint, n_rules bigint, max_itemset_size int")
+
     def _count(self, stage: str, df_fn) -> int:
         return self.store.value(f"count_{stage}", lambda: {"n": df_fn().count()})["n"]
 
@@ -205,8 +228,9 @@ class AffinityRun:
         def build():
             tried = []
             for k, (s, c) in enumerate(self.cfg.ladder, start=1):
-                n_its = self._count(f"itemsets_s{s!r}", lambda: self.itemsets_at(s))
-                n_rules = self._count(f"rules_s{s!r}_c{c!r}", lambda: self.rules_at(s, c))
+                m = self._min_count(s)
+                n_its = self._count(f"itemsets_m{m}", lambda: self.itemsets_at(s))
+                n_rules = self._count(f"rules_m{m}_c{c!r}", lambda: self.rules_at(s, c))
                 tried.append({"attempt": k, "min_support": s, "min_confidence": c,
                               "n_itemsets": n_its, "n_rules": n_rules})
                 if n_rules > 0:

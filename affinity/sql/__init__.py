@@ -12,7 +12,8 @@ _HERE = Path(__file__).resolve().parent
 def oracle_queries() -> dict[str, str]:
     """Query name -> SQL text, from the ``.sql`` files of this folder."""
     parts = {"-- @clean_chain": (_HERE / "_clean_chain.sql").read_text(),
-             "-- @mine_chain": (_HERE / "_mine_chain.sql").read_text()}
+             "-- @mine_chain": (_HERE / "_mine_chain.sql").read_text(),
+             "-- @group_mine_chain": (_HERE / "_group_mine_chain.sql").read_text()}
     out = {}
     for f in sorted(_HERE.glob("*.sql")):
         if f.name.startswith("_"):

@@ -1,8 +1,9 @@
 -- recommendations quality rules
 WITH RECURSIVE -- @clean_chain
 -- @mine_chain
-m AS (SELECT DISTINCT ho.hash_watcher_id, r.consequent[1] AS c
-      FROM ho, quality r WHERE list_has_all(ho.history, r.antecedent) AND NOT list_contains(ho.history, r.consequent[1]))
+hx AS (SELECT hash_watcher_id, history, unnest(history) AS k FROM ho),
+m AS (SELECT DISTINCT hx.hash_watcher_id, r.consequent[1] AS c FROM hx JOIN quality r ON r.antecedent[1] = hx.k
+      WHERE list_has_all(hx.history, r.antecedent) AND NOT list_contains(hx.history, r.consequent[1]))
 SELECT ho.hash_watcher_id, ho.history, ho.held_out,
        coalesce((SELECT list_sort(list(m.c)) FROM m WHERE m.hash_watcher_id = ho.hash_watcher_id), []::VARCHAR[]) AS prediction
 FROM ho
