@@ -18,7 +18,7 @@ def build_baskets(pairs: DataFrame, user_col: str = USER, item_col: str = ITEM)
     A basket is bounded by the number of distinct items (the category catalogue after
     cleaning), not by the user's number of views, because pairs are already distinct.
     """
-    return pairs.groupBy(user_col).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
+    return pairs.groupBy(user_col).agg(F.sort_array(F.collect_set(item_col)).alias("items"))
 
 
 def explode_baskets(baskets: DataFrame, user_col: str = USER, item_col: str = ITEM) -> DataFrame:
@@ -99,9 +99,9 @@ def size_distribution(baskets: DataFrame) -> DataFrame:
 def leave_last_out(test: DataFrame, user_col: str = USER) -> DataFrame:
     """Hide the alphabetically last item of each basket as ``held_out``; the rest, in
     order, is ``history``. Native array functions replace a row-at-a-time Python UDF."""
-    s = F.array_sort("items")
-    return test.select(
+    sorted_items = test.select(user_col, F.sort_array("items").alias("_s"))
+    return sorted_items.select(
         user_col,
-        F.slice(s, 1, F.size(s) - 1).alias("history"),
-        F.element_at(s, -1).alias("held_out"),
+        F.slice("_s", 1, F.size("_s") - 1).alias("history"),
+        F.try_element_at("_s", F.lit(-1)).alias("held_out"),
     )

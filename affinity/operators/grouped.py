@@ -65,7 +65,7 @@ def _itemsets_by_id(baskets: DataFrame, group_col: str, min_support: float,
         its = fp.fit(enc).freqItemsets
         dec = its.select(
             F.substring_index(F.col("items")[0], _SEP, 1).cast("int").alias("_gid"),
-            F.array_sort(F.transform("items", lambda x: F.substring_index(x, _SEP, -1))).alias("items"),
+            F.sort_array(F.transform("items", lambda x: F.substring_index(x, _SEP, -1))).alias("items"),
             F.col("freq").cast("bigint").alias("freq"))
         out = dec if out is None else out.unionByName(dec)
     thr = F.map_from_arrays(F.lit(list(minc)), F.lit([minc[k] for k in minc]))

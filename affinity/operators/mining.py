@@ -36,7 +36,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items_col: str = "
     # FP-Growth leaves its output where the conditional trees were mined, which is
     # uneven; spreading it evenly keeps every later stage over itemsets balanced.
     return (model.freqItemsets.repartition(parts)
-            .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")))
+            .select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq")))
 
 
 def frequent_itemsets_min_count(baskets: DataFrame, count: int, items_col: str = "items",

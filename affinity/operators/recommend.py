@@ -42,7 +42,7 @@ def matching_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items
     The rule table is broadcast only when the caller has counted it and it is within
     ``max_broadcast_rules``; otherwise the join shuffles on the key item and adaptive
     execution splits hot keys."""
-    index = rules.select(F.array_sort("antecedent").alias("_ante"), F.col("consequent")[0].alias("_cons"),
+    index = rules.select(F.sort_array("antecedent").alias("_ante"), F.col("consequent")[0].alias("_cons"),
                          *[c for c in ("confidence", "lift") if c in rules.columns])
     index = _maybe_broadcast(_antecedent_key(index, item_freq), n_rules, max_broadcast_rules)
     return _probe(baskets, index, items_col, user_col)
@@ -56,7 +56,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
 
     Rules are first grouped by antecedent, so each distinct antecedent is tested once
     per candidate basket whatever the number of consequents it has."""
-    grouped = (rules.groupBy(F.array_sort("antecedent").alias("_ante"))
+    grouped = (rules.groupBy(F.sort_array("antecedent").alias("_ante"))
                .agg(F.collect_set(F.col("consequent")[0]).alias("_conss")))
     index = _maybe_broadcast(_antecedent_key(grouped, item_freq), n_rules, max_broadcast_rules)
     matched = _probe(baskets, index, items_col, user_col)
@@ -64,7 +64,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
                 .groupBy(user_col).agg(F.collect_set("_cons").alias("_pred")))
     empty = F.array().cast("array<string>")
     return (baskets.join(per_user, user_col, "left")
-            .withColumn(out_col, F.array_sort(F.array_except(F.coalesce("_pred", empty), F.col(items_col))))
+            .withColumn(out_col, F.sort_array(F.array_except(F.coalesce("_pred", empty), F.col(items_col))))
             .drop("_pred"))
 
 

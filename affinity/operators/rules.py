@@ -29,7 +29,7 @@ def best_rule(rules: DataFrame) -> DataFrame:
 def describe_rules(top: DataFrame) -> DataFrame:
     """Readable recommendations: each side joined with ', '."""
     return top.select("rank",
-                      F.array_join(F.array_sort("antecedent"), ", ").alias("antecedent_text"),
+                      F.array_join(F.sort_array("antecedent"), ", ").alias("antecedent_text"),
                       F.array_join("consequent", ", ").alias("consequent_text"),
                       "confidence", "lift", "support_count")
 

@@ -41,14 +41,14 @@ def merge_basket_day(stored: DataFrame | None, batch: DataFrame, day: dt.date) -
     when the day brings an item the user did not have."""
     d = F.lit(day)
     new = (valid_rows(batch).select(USER, ITEM).distinct()
-           .groupBy(USER).agg(F.array_sort(F.collect_set(ITEM)).alias("_new")))
+           .groupBy(USER).agg(F.sort_array(F.collect_set(ITEM)).alias("_new")))
     if stored is None:
         return new.select(USER, F.col("_new").alias("items"), d.alias("first_day"), d.alias("last_changed_day"))
     empty = F.array().cast("array<string>")
     added = F.size(F.array_except(F.coalesce("_new", empty), F.coalesce("items", empty))) > 0
     return (stored.join(new, USER, "full_outer")
             .select(USER,
-                    F.array_sort(F.array_union(F.coalesce("items", empty), F.coalesce("_new", empty))).alias("items"),
+                    F.sort_array(F.array_union(F.coalesce("items", empty), F.coalesce("_new", empty))).alias("items"),
                     F.when(F.col("_new").isNull(), F.col("first_day"))
                      .otherwise(F.least(F.coalesce("first_day", d), d)).alias("first_day"),
                     F.when(added, F.greatest(F.coalesce("last_changed_day", d), d))

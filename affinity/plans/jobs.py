@@ -272,7 +272,7 @@ def rules_by_platform(spark, data_dir):
     run = affinity_run(spark, data_dir)
     rows = (run.filled.select(USER, ITEM, "platform")
             .join(run.clean_pairs, [USER, ITEM], "left_semi").distinct())
-    baskets = B.filter_min_size(rows.groupBy("platform", USER).agg(F.array_sort(F.collect_set(ITEM)).alias("items")), 2)
+    baskets = B.filter_min_size(rows.groupBy("platform", USER).agg(F.sort_array(F.collect_set(ITEM)).alias("items")), 2)
     rules = _quality(grouped_rules(baskets, "platform", 0.001, 0.10))
     return rules.select("platform", "antecedent", "consequent", "confidence", "lift", "support_count")
 

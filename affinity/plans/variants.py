@@ -36,7 +36,7 @@ def mine_pairs(pairs: DataFrame, user_col: str, item_col: str, min_support: floa
     m = M.min_count(min_support, n)
     frequent = kept.groupBy(item_col).agg(F.count(F.lit(1)).alias("_f")).filter(F.col("_f") >= m)
     pruned = kept.join(frequent.select(item_col), item_col, "left_semi")
-    baskets = pruned.groupBy(user_col).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
+    baskets = pruned.groupBy(user_col).agg(F.sort_array(F.collect_set(item_col)).alias("items"))
     its = M.frequent_itemsets_min_count(baskets, m)
     return M.rules_from_itemsets(its, n, min_confidence)
 

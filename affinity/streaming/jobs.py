@@ -83,7 +83,7 @@ def category_user_counts_stream(stream: DataFrame, checkpoint: str, table: Versi
 
 def _basket_state(stream: DataFrame) -> DataFrame:
     return (valid_rows(stream).groupBy(USER)
-            .agg(F.array_sort(F.collect_set(ITEM)).alias("items"), F.count(F.lit(1)).alias("n_views")))
+            .agg(F.sort_array(F.collect_set(ITEM)).alias("items"), F.count(F.lit(1)).alias("n_views")))
 
 
 def _upsert(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
