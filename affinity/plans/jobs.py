@@ -381,3 +381,26 @@ def clean_pairs_incremental_append(spark, data_dir):
     from affinity.plans.incremental import daily_pair_append
     log = watch_log(spark, data_dir)
     return daily_pair_append(spark, log, run_root(spark, "daily-pairs", input_identity(log)))
+
+
+# ---- further views of the same run ------------------------------------------------------
+def holdout_hits_by_category(spark, data_dir):
+    """Per hidden category: test watchers whose hidden category it is, how many got a
+    prediction, how many were hit, and the hit rate. Shows which categories the raw
+    rules serve and which they miss."""
+    p = affinity_run(spark, data_dir).raw_predictions
+    return (p.groupBy(F.col("held_out").alias(ITEM))
+            .agg(F.count(F.lit(1)).alias("n_test"),
+                 F.count_if(F.size("prediction") > 0).alias("n_covered"),
+                 F.count_if(F.array_contains("prediction", F.col("held_out"))).alias("n_hit"))
+            .withColumn("hit_rate", F.col("n_hit") / F.col("n_test")))
+
+
+def rules_by_plan(spark, data_dir):
+    """Quality rules per subscription plan of the watcher profile, the plan lower-cased
+    (``Free`` and ``free`` are one plan); watchers without a profile or plan form the
+    NULL group."""
+    run = affinity_run(spark, data_dir)
+    profiles = read_table(spark, data_dir, "watchers").select(USER, F.lower(F.trim("plan")).alias("plan"))
+    rules = _quality(grouped_rules(run.baskets.join(profiles, USER, "left"), "plan", 0.001, 0.10))
+    return rules.select("plan", "antecedent", "consequent", "confidence", "lift", "support_count")
