@@ -44,10 +44,35 @@ def matching_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items
     execution splits hot keys."""
     index = rules.select(F.sort_array("antecedent").alias("_ante"), F.col("consequent")[0].alias("_cons"),
                          *[c for c in ("confidence", "lift") if c in rules.columns])
+    if item_freq and len(item_freq) <= 64:
+        _, posmap = _positions(item_freq)
+        index = _maybe_broadcast(_antecedent_key(index, item_freq).withColumn("_amask", _mask(F.col("_ante"), posmap)),
+                                 n_rules, max_broadcast_rules)
+        probe = baskets.select(user_col, F.col(items_col).alias("_items"), _mask(F.col(items_col), posmap).alias("_bmask"),
+                               F.explode(items_col).alias("_key"))
+        return probe.join(index, "_key").filter(F.col("_amask").bitwiseAND(F.bitwise_not("_bmask")) == 0)
     index = _maybe_broadcast(_antecedent_key(index, item_freq), n_rules, max_broadcast_rules)
     return _probe(baskets, index, items_col, user_col)
 
 
+def _positions(item_freq: dict):
+    names = sorted(item_freq)
+    return names, F.map_from_arrays(F.lit(names), F.lit(list(range(len(names)))))
+
+
+def _mask(col, posmap):
+    """Bit set of the array's items that have a position; other items are ignored."""
+    one = F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(col, zero, lambda acc, x: acc.bitwiseOR(
+        F.coalesce(_bit(F.try_element_at(posmap, x)), zero)))
+
+
+def _bit(pos):
+    """The 64-bit word with only bit ``pos`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), pos)
+
+
 def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", user_col: str = USER,
               out_col: str = "prediction", n_rules: int | None = None,
               max_broadcast_rules: int = 500_000, item_freq: dict | None = None) -> DataFrame:
@@ -55,14 +80,33 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
     a subset of the basket, less items already in it; ``[]`` when nothing matches.
 
     Rules are first grouped by antecedent, so each distinct antecedent is tested once
-    per candidate basket whatever the number of consequents it has."""
+    per candidate basket whatever the number of consequents it has. When the frequent
+    items fit in 64 bits, antecedents, baskets and consequent sets are bit masks: the
+    subset test is one bitwise operation and a user's prediction is the OR of the
+    consequent masks of the antecedents it holds, aggregated map-side."""
+    empty = F.array().cast("array<string>")
+    if item_freq and len(item_freq) <= 64:
+        names, posmap = _positions(item_freq)
+        grouped = (rules.groupBy(F.sort_array("antecedent").alias("_ante"))
+                   .agg(F.bit_or(_bit(F.try_element_at(posmap, F.col("consequent")[0]))).alias("_cmask"))
+                   .withColumn("_amask", _mask(F.col("_ante"), posmap)))
+        index = _maybe_broadcast(_antecedent_key(grouped, item_freq).drop("_ante"), n_rules, max_broadcast_rules)
+        probe = baskets.select(user_col, _mask(F.col(items_col), posmap).alias("_bmask"),
+                               F.explode(items_col).alias("_key"))
+        per_user = (probe.join(index, "_key")
+                    .filter(F.col("_amask").bitwiseAND(F.bitwise_not("_bmask")) == 0)
+                    .groupBy(user_col, "_bmask").agg(F.bit_or("_cmask").alias("_p"))
+                    .select(user_col, F.col("_p").bitwiseAND(F.bitwise_not("_bmask")).alias("_p")))
+        decoded = F.filter(F.lit(names), lambda x, i: F.call_function("getbit", F.col("_p"), i) == 1)
+        return (baskets.join(per_user, user_col, "left")
+                .withColumn(out_col, F.when(F.col("_p").isNull(), empty).otherwise(decoded))
+                .drop("_p"))
     grouped = (rules.groupBy(F.sort_array("antecedent").alias("_ante"))
                .agg(F.collect_set(F.col("consequent")[0]).alias("_conss")))
     index = _maybe_broadcast(_antecedent_key(grouped, item_freq), n_rules, max_broadcast_rules)
     matched = _probe(baskets, index, items_col, user_col)
     per_user = (matched.select(user_col, F.explode("_conss").alias("_cons"))
                 .groupBy(user_col).agg(F.collect_set("_cons").alias("_pred")))
-    empty = F.array().cast("array<string>")
     return (baskets.join(per_user, user_col, "left")
             .withColumn(out_col, F.sort_array(F.array_except(F.coalesce("_pred", empty), F.col(items_col))))
             .drop("_pred"))

@@ -35,5 +35,7 @@ raw AS (
   UNION ALL SELECT *, 3 AS attempt FROM rules3
     WHERE (SELECT count(*) FROM rules2) = 0),
 quality AS (SELECT * FROM raw WHERE lift >= 1.2::DOUBLE AND support_count >= 30),
+ra AS (SELECT antecedent, list(consequent[1]) AS cs FROM raw GROUP BY antecedent),
+qa AS (SELECT antecedent, list(consequent[1]) AS cs FROM quality GROUP BY antecedent),
 ho AS (
   SELECT hash_watcher_id, items[1:len(items) - 1] AS history, items[len(items)] AS held_out FROM test),

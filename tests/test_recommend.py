@@ -61,11 +61,11 @@ def test_recommend_equals_brute_force(spark):
 
 def test_top_recommendations_rank(spark):
     rules = golden_rules(spark)
-    top = E.top_recommendations(frame(spark, ["a", "c"], "w"), rules, 3).collect()
-    got = {(r["hash_watcher_id"], r["rank"]): (r["category_name"], r["score"]) for r in top}
-    assert got[("w0", 1)] == ("b", 0.8)
-    assert got[("w0", 2)] == ("c", 0.6)
-    assert got[("w1", 1)] == ("a", 0.6)
+    freq = {"a": 5, "b": 5, "c": 5, "d": 2}
+    for kwargs in ({}, {"item_freq": freq}):
+        top = E.top_recommendations(frame(spark, ["a", "c"], "w"), rules, 3, **kwargs).collect()
+        got = {(r["hash_watcher_id"], r["rank"]): (r["category_name"], r["score"]) for r in top}
+        assert got == {("w0", 1): ("b", 0.8), ("w0", 2): ("c", 0.6), ("w1", 1): ("a", 0.6)}
 
 
 def test_split_is_disjoint_complete_and_stable(spark):
