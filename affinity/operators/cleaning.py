@@ -176,6 +176,11 @@ def outlier_users(counts: DataFrame, cutoff, user_col: str = USER, value_col: st
     return counts.filter(F.col(value_col) > F.lit(cutoff)).select(user_col, value_col)
 
 
+def drop_outlier_users(pairs: DataFrame, outliers: DataFrame, user_col: str = USER) -> DataFrame:
+    """Remove every pair of the given users (a left anti join on the user)."""
+    return pairs.join(outliers.select(user_col), user_col, "left_anti")
+
+
 def approx_distinct_users(df: DataFrame, user_col: str = USER, rsd: float = 0.05) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL ids exactly as stored."""
     return df.agg(F.approx_count_distinct(user_col, rsd).alias("n_watchers_approx"))

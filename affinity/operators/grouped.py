@@ -50,7 +50,8 @@ def _itemsets_by_id(baskets: DataFrame, group_col: str, min_support: float,
     to_id = F.map_from_arrays(F.lit(non_null), F.lit([gid[g] for g in non_null])) if non_null else None
     id_of = F.when(g_col.isNull(), null_id).otherwise(
         F.element_at(to_id, g_col) if to_id is not None else F.lit(None).cast("int"))
-    tagged = baskets.select(id_of.alias("_gid"), F.array_distinct(items_col).alias("_items"))
+    # One fit per class reads the baskets again; a reliable checkpoint computes them once.
+    tagged = baskets.select(id_of.alias("_gid"), F.array_distinct(items_col).alias("_items")).checkpoint()
     minc = {gid[g]: m for g, _, m in groups}
     sizes = {gid[g]: n for g, n, _ in groups}
     out = None

@@ -126,3 +126,25 @@ def rule_order(antecedent: str = "antecedent", consequent: str = "consequent") -
     """Total order: lift, confidence, count descending, then the sides as text."""
     return [F.col("lift").desc(), F.col("confidence").desc(), F.col("support_count").desc(),
             F.array_join(antecedent, ", ").asc(), F.array_join(consequent, ", ").asc()]
+
+
+def mine_with_fallback(train: DataFrame, ladder=((0.001, 0.10), (0.0005, 0.05), (0.0001, 0.05)),
+                       items_col: str = "items"):
+    """Try (min_support, min_confidence) steps in order and stop at the first step that
+    yields any rule; if none does, the last step is kept. Returns the itemsets and
+    rules of that step and one report row per step tried. Each step is one
+    distributed fit; nothing but counts returns to the driver."""
+    n = train.filter(F.col(items_col).isNotNull()).count()
+    tried = []
+    its = rules = None
+    for k, (s, c) in enumerate(ladder, start=1):
+        its = (frequent_itemsets(train, s, items_col) if n else empty_itemsets(train, items_col)).checkpoint()
+        rules = rules_from_itemsets(its, n, c).checkpoint()
+        n_rules = rules.count()
+        tried.append((k, float(s), float(c), its.count(), n_rules))
+        if n_rules > 0:
+            break
+    report = train.sparkSession.createDataFrame(
+        [(k, s, c, i, r, k == len(tried)) for k, s, c, i, r in tried],
+        "attempt int, min_support double, min_confidence double, n_itemsets bigint, n_rules bigint, used boolean")
+    return its, rules.withColumn("attempt", F.lit(len(tried)).cast("int")), report

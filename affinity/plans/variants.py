@@ -30,6 +30,9 @@ def mine_pairs(pairs: DataFrame, user_col: str, item_col: str, min_support: floa
     Items too rare to be frequent are removed before baskets are gathered: a user with a
     huge number of distinct items then contributes only its frequent ones, which are at
     most (total basket size / minimum count). N still counts every kept basket."""
+    # The pairs feed four jobs (sizes, item counts, baskets, the fit); a reliable
+    # checkpoint computes them once and cuts their lineage.
+    pairs = pairs.checkpoint()
     sizes = pairs.groupBy(user_col).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= min_items)
     kept = pairs.join(sizes.select(user_col), user_col, "left_semi")
     n = sizes.count()

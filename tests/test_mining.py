@@ -105,3 +105,15 @@ def test_grouped_rules_equal_separate_mining(spark):
         for r in M.rules_from_itemsets(M.frequent_itemsets(sub, 0.05), n, 0.3).collect():
             want[(g, tuple(r["antecedent"]), r["consequent"][0])] = (r["confidence"], r["lift"], r["support_count"])
     assert got == want
+
+
+def test_ladder_stops_at_first_step_with_rules(spark):
+    its, rules, report = M.mine_with_fallback(baskets(spark, GOLDEN), ladder=((0.9, 0.9), (0.25, 0.5)))
+    assert [tuple(r) for r in report.collect()] == [(1, 0.9, 0.9, 0, 0, False), (2, 0.25, 0.5, 9, 8, True)]
+    assert rules.count() == 8 and {r["attempt"] for r in rules.collect()} == {2}
+
+
+def test_ladder_without_rules_keeps_last_step(spark):
+    its, rules, report = M.mine_with_fallback(baskets(spark, ["a", "b"]), ladder=((0.9, 0.9), (0.5, 0.5)))
+    assert [r["used"] for r in report.collect()] == [False, True]
+    assert rules.count() == 0
