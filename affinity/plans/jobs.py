@@ -334,7 +334,11 @@ def holdout_scores_random_split(spark, data_dir):
 
 
 def holdout_evaluation(spark, data_dir):
-    return affinity_run(spark, data_dir).holdout_evaluation
+    """Per test watcher: history, hidden category, prediction, covered and hit; the
+    run's coverage and hit rate are stored alongside."""
+    run = affinity_run(spark, data_dir)
+    run.scores
+    return run.holdout_evaluation
 
 
 def per_watcher_top_recommendations(spark, data_dir):
