@@ -141,8 +141,7 @@ def outlier_watchers(spark, data_dir):
 
 def clean_pairs_table(spark, data_dir):
     run = affinity_run(spark, data_dir)
-    run.audit
-    run.counts
+    run.ensure("audit", "counts")
     return run.clean_pairs
 
 
@@ -250,7 +249,7 @@ def support_sweep_counts(spark, data_dir):
 
 def baskets_to_ranked_rules(spark, data_dir):
     run = affinity_run(spark, data_dir)
-    run.train, run.test, run.attempts, run.quality_rules
+    run.ensure("train", "test", "attempts", "quality_rules")
     return R.describe_rules(run.top)
 
 
@@ -337,7 +336,7 @@ def holdout_evaluation(spark, data_dir):
     """Per test watcher: history, hidden category, prediction, covered and hit; the
     run's coverage and hit rate are stored alongside."""
     run = affinity_run(spark, data_dir)
-    run.scores
+    run.ensure("scores")
     return run.holdout_evaluation
 
 

@@ -318,7 +318,7 @@ class AffinityRun:
     def summary(self) -> DataFrame:
         """One row over the whole run; a log without a valid row gives zero counts,
         rates 0.0, a NULL mean and the last ladder step."""
-        self.audit
+        self.ensure("audit")
         bc = self.basket_counts
         sc = self.scores.first()
         u = self.used
@@ -327,11 +327,13 @@ class AffinityRun:
                float(u["min_support"]), float(u["min_confidence"]))
         return self.spark.createDataFrame([row], SUMMARY_SCHEMA)
 
+    def ensure(self, *stages: str) -> None:
+        """Compute and commit the named stages (attribute names) unless already stored."""
+        for stage in stages:
+            getattr(self, stage)
+
     def run(self) -> DataFrame:
         """Run every stage (audit, cleaning report, stored tables, ladder report, top
         list and best rule included) and return the summary row."""
-        self.audit
-        self.clean_pairs
-        self.top
-        self.best
+        self.ensure("audit", "clean_pairs", "counts", "train", "test", "attempts", "top", "best")
         return self.summary

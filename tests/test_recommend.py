@@ -74,3 +74,26 @@ def test_split_is_disjoint_complete_and_stable(spark):
     b = B.split_baskets(rows.repartition(7)).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
     assert len(a) == 200 and {r["split"] for r in a} == {"train", "test"}
+
+
+def test_recommend_equals_fpgrowth_transform(spark):
+    from pyspark.ml.fpm import FPGrowth
+    rnd = random.Random(5)
+    train = frame(spark, ["".join(rnd.sample("abcdefg", rnd.randint(2, 5))) for _ in range(50)])
+    test = frame(spark, ["".join(rnd.sample("abcdefgh", rnd.randint(1, 4))) for _ in range(30)], "t")
+    model = FPGrowth(itemsCol="items", minSupport=0.1, minConfidence=0.3).fit(train)
+    want = {r["hash_watcher_id"]: sorted(r["prediction"]) for r in model.transform(test).collect()}
+    rules = M.rules_from_itemsets(M.frequent_itemsets(train, 0.1), 50, 0.3)
+    got = {r["hash_watcher_id"]: r["prediction"] for r in E.recommend(test, rules).collect()}
+    assert got == want
+
+
+def test_predictions_never_repeat_history_and_hits_imply_coverage(spark):
+    rnd = random.Random(9)
+    train = frame(spark, ["".join(rnd.sample("abcdefg", rnd.randint(2, 5))) for _ in range(60)])
+    rules = M.rules_from_itemsets(M.frequent_itemsets(train, 0.05), 60, 0.2)
+    held = B.leave_last_out(frame(spark, ["".join(rnd.sample("abcdefg", rnd.randint(2, 5))) for _ in range(40)], "t"))
+    pred = E.recommend(held, rules, items_col="history").collect()
+    assert all(not set(r["prediction"]) & set(r["history"]) for r in pred)
+    s = E.evaluate(spark.createDataFrame(pred)).first()
+    assert s.n_hit <= s.n_covered <= s.n_test
