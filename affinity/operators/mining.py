@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support", "support_count"]
 
 
+def partitions_for(spark, rows: int, rows_per_partition: int = 50_000) -> int:
+    """A shuffle partition count that keeps about ``rows_per_partition`` rows per task,
+    never below the session's own setting: heavy shuffles grow with their input instead
+    of a fixed count that only suits small data."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(base, -(-int(rows) // rows_per_partition))
+
+
 def min_count(min_support: float, n: int) -> int:
     """The smallest basket count a frequent itemset needs, as FP-Growth computes it:
     the product in double precision, rounded up (support 0.07 of 100 baskets needs 8)."""
@@ -72,16 +80,25 @@ def rules_from_itemsets(itemsets: DataFrame, n: int | None, min_confidence: floa
         return _empty_rules(itemsets)
     nd = F.col("_n").cast("double") if by else F.lit(float(n))
     keep = by + (["_n"] if by else [])
-    # Arrays are joined through a 64-bit hash of their text; equality of the arrays
-    # themselves is checked after the join, so a hash collision cannot pair wrong sets.
+    # Each itemset is joined to its antecedent on the sorted array itself. Both sides
+    # are hash partitioned on exactly the join keys, into enough partitions for the
+    # counted candidate rows, so the sort-merge join adds no shuffle and no task holds
+    # more than a bounded slice whatever the session's default partition count.
+    n_cand = itemsets.agg(F.sum(F.when(F.size("items") >= 2, F.size("items")))).first()[0] or 0
+    parts = partitions_for(itemsets.sparkSession, n_cand)
+    keys = by + ["_a"]
     cand = (itemsets.filter(F.size("items") >= 2)
             .select(*keep, F.col("items").alias("_s"), F.col("freq").alias("_fs"), F.explode("items").alias("_c"))
             .withColumn("_a", F.array_remove("_s", F.col("_c")))
-            .withColumn("_h", F.xxhash64("_a")))
-    ante = itemsets.select(*by, F.col("items").alias("_a2"), F.col("freq").alias("_fa"), F.xxhash64("items").alias("_h"))
-    single = itemsets.filter(F.size("items") == 1).select(*by, F.col("items")[0].alias("_c"), F.col("freq").alias("_fc"))
+            .repartition(parts, *keys))
+    ante = (itemsets.select(*by, F.col("items").alias("_a"), F.col("freq").alias("_fa"))
+            .repartition(parts, *keys))
+    # Single items number at most (total basket size / minimum count): a bounded table,
+    # broadcast so the large candidate side is never shuffled on its few item keys.
+    single = F.broadcast(itemsets.filter(F.size("items") == 1)
+                         .select(*by, F.col("items")[0].alias("_c"), F.col("freq").alias("_fc")))
     conf = F.col("_fs") / F.col("_fa")
-    return (cand.join(ante.hint("shuffle_hash"), by + ["_h"]).filter(F.col("_a") == F.col("_a2"))
+    return (cand.join(ante, keys)
             .join(single, by + ["_c"])
             .withColumn("confidence", conf)
             .filter(F.col("confidence") >= F.lit(float(min_confidence)))

@@ -24,6 +24,15 @@ def _antecedent_key(ante: DataFrame, item_freq: dict | None) -> DataFrame:
     return ante.withColumn("_key", F.array_min(ranked)["x"])
 
 
+def _spread(rules: DataFrame, n_rules: int | None) -> DataFrame:
+    """Hash the rules by antecedent into enough partitions for their counted size, so
+    the grouping that follows needs no further shuffle and no task gets too many."""
+    if n_rules is None:
+        return rules
+    from affinity.operators.mining import partitions_for
+    return rules.repartition(partitions_for(rules.sparkSession, n_rules), F.sort_array("antecedent"))
+
+
 def _maybe_broadcast(df: DataFrame, n_rows: int | None, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows is not None and n_rows <= max_rows else df
 
@@ -87,7 +96,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
     empty = F.array().cast("array<string>")
     if item_freq and len(item_freq) <= 64:
         names, posmap = _positions(item_freq)
-        grouped = (rules.groupBy(F.sort_array("antecedent").alias("_ante"))
+        grouped = (_spread(rules, n_rules).groupBy(F.sort_array("antecedent").alias("_ante"))
                    .agg(F.bit_or(_bit(F.try_element_at(posmap, F.col("consequent")[0]))).alias("_cmask"))
                    .withColumn("_amask", _mask(F.col("_ante"), posmap)))
         index = _maybe_broadcast(_antecedent_key(grouped, item_freq).drop("_ante"), n_rules, max_broadcast_rules)
@@ -101,7 +110,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
         return (baskets.join(per_user, user_col, "left")
                 .withColumn(out_col, F.when(F.col("_p").isNull(), empty).otherwise(decoded))
                 .drop("_p"))
-    grouped = (rules.groupBy(F.sort_array("antecedent").alias("_ante"))
+    grouped = (_spread(rules, n_rules).groupBy(F.sort_array("antecedent").alias("_ante"))
                .agg(F.collect_set(F.col("consequent")[0]).alias("_conss")))
     index = _maybe_broadcast(_antecedent_key(grouped, item_freq), n_rules, max_broadcast_rules)
     matched = _probe(baskets, index, items_col, user_col)
