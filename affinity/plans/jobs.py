@@ -22,7 +22,7 @@ from affinity.operators.grouped import grouped_rules
 from affinity.operators.pairs import pair_lift
 from affinity.operators.profiling import late_row_report as _late_rows
 from affinity.operators.profiling import profile_table
-from affinity.plans.pipeline import AffinityRun
+from affinity.plans.staged_run import AffinityRun
 from affinity.plans.store import StageStore, input_identity, run_root
 from affinity.sources.tables import read_table
 

@@ -9,7 +9,7 @@ from affinity.config import AffinityConfig
 from affinity.functions.keys import norm_user
 from affinity.operators import mining as M
 from affinity.operators.grouped import grouped_rules
-from affinity.plans.pipeline import AffinityRun
+from affinity.plans.staged_run import AffinityRun
 
 USER, ITEM = "hash_watcher_id", "category_name"
 

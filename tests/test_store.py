@@ -40,7 +40,7 @@ def test_latest_commit_wins(spark):
 
 
 def test_resumed_run_equals_fresh_run(spark, sf001):
-    from affinity.plans.pipeline import AffinityRun
+    from affinity.plans.staged_run import AffinityRun
     from affinity.plans.jobs import watch_log
     log = watch_log(spark, sf001)
     root = tempfile.mkdtemp(prefix="run-")
