@@ -49,8 +49,20 @@ def run_root(spark: SparkSession, kind: str, *parts) -> str:
 
 
 def input_identity(df: DataFrame) -> tuple:
-    """The files a DataFrame reads, as an identity for naming stored runs."""
-    return tuple(sorted(df.inputFiles()))
+    """An identity of what a DataFrame computes, for naming stored runs: the files it
+    reads and its physical plan with expression ids removed, so a filtered or projected
+    log never shares stored stages with another. The plan text is the same in every
+    process for the same files and transformations, so a restarted job finds its
+    stages. In-memory data has no files; its semantic hash stands in for them."""
+    import contextlib
+    import io
+    import re
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = re.sub(r"#\d+L?|plan_id=\d+", "", buf.getvalue())
+    files = tuple(sorted(df.inputFiles()))
+    return files + (plan,) if files else (plan, df.semanticHash())
 
 
 class StageStore:
