@@ -17,17 +17,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMIT_SCHEMA = "stage string, path string, ts double, meta string"
-
+from affinity.storage import shared_folder
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+_COMMIT_SCHEMA = "stage string, path string, ts double, meta string"
 
 
 def code_digest() -> str:
@@ -45,7 +37,7 @@ def run_root(spark: SparkSession, kind: str, *parts) -> str:
     """A stable folder under the checkpoint root for one job over one input: the same
     input files, parameters and code always map to the same folder, so a rerun resumes."""
     digest = hashlib.sha256(repr((code_digest(),) + parts).encode("utf-8")).hexdigest()[:20]
-    return f"{checkpoint_root(spark)}/{kind}-{digest}"
+    return f"{shared_folder(spark)}/{kind}-{digest}"
 
 
 def input_identity(df: DataFrame) -> tuple:
