@@ -10,6 +10,8 @@ between the ends of the document, its words are compared there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, shingle_words: int = 3,
-                  word_share: float = 0.05, block_mb: int = 8) -> DataFrame:
+                  word_share: float = 0.05, block_mb: float = 8) -> DataFrame:
     """How much of each document is covered by benchmark passages.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``; other
@@ -65,7 +67,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     length = F.least(F.size("win"), F.lit(shingle_words))
     sizes = distinct.agg(F.collect_set(length), F.sum(F.length(F.array_join("win", " ")) + 32 * F.size("win"))).first()
     lengths, total = sorted(sizes[0]), sizes[1] or 0
-    blocks = max(1, -(-total // (block_mb << 20)))
+    blocks = max(1, math.ceil(total / (block_mb * 2**20)))
 
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     tokens = found.select("*", F.explode(F.array(*[F.struct(F.lit(n).alias("length"), _shingles(

@@ -12,13 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm.decontamination import contamination
+from affinity.llm.exact_dedup import exact_duplicates
 from affinity.llm.language_id import fit_languages, language_of
+from affinity.llm.line_dedup import without_repeated_passages
 from affinity.llm.mixing import mixed
+from affinity.llm.secrets import KINDS, fit_tagger, secrets_in
 from affinity.llm.simhash import near_duplicate_groups
+from affinity.llm.token_counts import section_token_counts
 from affinity.llm.token_files import read_token_files, write_token_files
+from affinity.llm.url_filter import judged_pages
 from affinity.sources.tables import read_table
 from affinity.storage import new_path
 
+#: Which hosts and paths of the crawl are wanted.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -75,3 +89,44 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs whose fingerprints differ in at most four bits."""
     return near_duplicate_groups(_documents(spark, data_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the largest ``doc_id`` with the same text, how many have it, whether this
+    one stays, and the SHA-256 of the text."""
+    docs = _documents(spark, data_dir)
+    text = F.coalesce("text", F.lit(""))
+    sums = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.sha2(text, 256).alias("text_sha256"))
+    found = exact_duplicates(docs)
+    return found.join(sums, ["doc_id", "text_hash"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses when passages that occurred before are removed, and length
+    and SHA-256 of what is left."""
+    return without_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_removed", F.length("text").alias("n_chars_left"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: how many of each fixed form, a checksum of their places, and
+    the places of all that were found, ``kind:start:end`` joined by commas."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", secrets_in(F.col("text"), fit_tagger(docs)).alias("found"))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"] != "crf")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in KINDS], F.sha2(line(base), 256).alias("base_sha256"),
+                        line(F.col("found")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page of the crawl is wanted, by ``URL_RULES`` or else by the links of its host."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judged_pages(read_table(spark, data_dir, "pages"), rules)
+
+
+def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens of the whole document each of its lines has. ``TOKENIZER_DIR`` names the
+    folder of the vocabulary."""
+    return section_token_counts(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
