@@ -50,46 +50,86 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
         (F.col("total") - taken) * F.col("weight") / F.when(left > 0, left)).alias("target"))
 
 
-def mixed(docs: DataFrame, quality: Column | None = None, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
-          share: float = 1.5, most_epochs: float = 2.0, seed: int = 0, buckets: int = 4_096) -> DataFrame:
-    """How often the mix takes each document.
+def letter_share(text: Column) -> Column:
+    """The part of the characters that are letters or white space: near 1 for prose, less for tables,
+    code and strings of signs. 1 for null and empty texts."""
+    others = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", ""))
+    return F.coalesce(1 - others / F.when(F.length(text) > 0, F.length(text)), F.lit(1.0))
 
-    Reads ``doc_id``, ``text``, ``source`` and what ``quality`` names: a positive weight, 1 if
-    it is left out, null or not positive. Returns one row per input row: ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target``, ``epochs`` (times taken) and ``taken`` (words
-    taken, repeats counted). Null texts have no words; documents without words are taken with
-    the complete epochs. A null source is a source of its own. Repeated rows draw the same key and are taken
-    one after another.
 
-    The last document of the fractional part is taken if that brings the source nearer to its
-    target. Keys come from a hash of id and source, so a rerun takes the same documents.
+def sampling_key(quality: Column, seed: int = 0) -> Column:
+    """The exponential key of a row with ``doc_id`` and ``source``. The number it draws is a hash of
+    both, so a rerun draws the same."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    weight = quality.cast("double")
+    return -F.log(uniform) / F.when(weight > 0, weight).otherwise(1.0)
+
 
-    A source may hold most of the documents, so its order by key is never made in one task:
-    keys are dealt into ``buckets``, each is sorted and summed alone, and the sums of the
-    buckets before it are added.
+def source_plan(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
+                most_epochs: float = 2.0, buckets: int = 4_096) -> DataFrame:
+    """What the mix takes of each source: ``source, source_size, target``, ``whole``, how often it is
+    taken whole, and ``last_key``, up to which key it is taken once more (null: not at all).
+
+    ``sized`` has ``source``, ``size`` and ``key`` of every document. The last document is taken if
+    that brings the source nearer to its target. A source may hold most of the documents, so its
+    order by key is never made in one task: keys are dealt into ``buckets``, each is sorted and
+    summed alone, and the sums of the buckets before it are added.
     """
-    wanted = F.coalesce(quality, F.lit(1.0)).cast("double") if quality is not None else F.lit(1.0)
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               F.when(wanted > 0, wanted).otherwise(1.0).alias("quality"))
-                   .withColumn("key", -F.log(uniform) / F.col("quality")), "sizes")
     # Follows the order of the keys and spreads them evenly for a quality of 1.
     sized = sized.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
     by_bucket = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")), "bucket-sizes")
-    targets = source_targets(by_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")),
-                             weights, share, most_epochs)
+    targets = stored(source_targets(by_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")),
+                                    weights, share, most_epochs)
+                     .withColumn("target", F.coalesce("target", F.lit(0.0)))
+                     .withColumn("whole", F.coalesce(F.floor(F.col("target") / F.when(
+                         F.col("source_size") > 0, F.col("source_size"))), F.lit(0))), "targets")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    plan = stored(
-        by_bucket.withColumn("words_before", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
-        .alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source"))
-        .select("b.source", "bucket", "words_before", "source_size", "target"), "bucket-plan")
-    order = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = sized.withColumn("upto", F.sum("size").over(order)).alias("d").join(
-        plan.alias("p"), F.expr("d.source <=> p.source and d.bucket = p.bucket"))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - whole * F.col("source_size")
-    middle = F.col("words_before") + F.col("upto") - F.col("size") / 2
-    epochs = (whole + F.when((F.col("size") > 0) & (middle < rest), 1).otherwise(0)).cast("long")
-    return ranked.select("doc_id", "d.source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-                         epochs.alias("epochs"), (epochs * F.col("size")).alias("taken"))
+    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    # Only the bucket in which the rest runs out has to be sorted.
+    last = stored(by_bucket.withColumn("words_before", F.coalesce(F.sum("bucket_size").over(before), F.lit(0))).alias("b")
+                  .join(targets.alias("t"), F.expr("b.source <=> t.source")).withColumn("rest", rest)
+                  .where("words_before < rest and words_before + bucket_size >= rest")
+                  .select("b.source", "bucket", "words_before", "rest"), "last-buckets")
+    order = Window.partitionBy("s.source").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = (sized.where("size > 0").alias("s").join(last.alias("l"), F.expr("s.source <=> l.source and s.bucket = l.bucket"))
+            .withColumn("middle", F.col("words_before") + F.sum("size").over(order) - F.col("size") / 2)
+            .groupBy("s.source").agg(F.coalesce(F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))), F.min(
+                -F.log(1 - F.col("l.bucket") / buckets))).alias("last_key")))
+    return stored(targets.alias("t").join(keys.alias("k"), F.expr("t.source <=> k.source"), "left").select(
+        "t.source", "source_size", "target", "whole", "last_key"), "source-plan")
+
+
+def _epochs(key: Column) -> Column:
+    return (F.col("whole") + F.coalesce((key <= F.col("last_key")).cast("long"), F.lit(0))).cast("long")
+
+
+def _sized(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
+    key = sampling_key(F.lit(1.0) if quality is None else quality, seed)
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "sizes")
+
+
+def mixed(docs: DataFrame, quality: Column | None = None, seed: int = 0, **settings) -> DataFrame:
+    """How often the mix takes each document.
+
+    Reads ``doc_id``, ``text``, ``source`` and what ``quality`` names: a positive weight, 1 if
+    it is left out, null or not positive. Returns one row per input row: ``doc_id``, ``source``,
+    ``size`` (words), ``source_size``, ``target``, ``epochs`` (times taken) and ``taken`` (words
+    taken, repeats counted). Null texts have no words. A null source is a source of its own. Rows
+    that repeat id and source draw the same key and are taken alike. ``settings`` are those of
+    :func:`source_plan`.
+    """
+    sized = _sized(docs, quality, seed)
+    plan = source_plan(sized, **settings)
+    epochs = _epochs(F.col("key"))
+    return sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select(
+        "doc_id", "d.source", "size", "source_size", "target", epochs.alias("epochs"), (epochs * F.col("size")).alias("taken"))
+
+
+def with_repeats(docs: DataFrame, quality: Column | None = None, seed: int = 0, **settings) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`mixed` takes them. A row's own key tells whether it is
+    taken, so texts stay where they are and only the plan, a row per source, is joined."""
+    plan = source_plan(_sized(docs, quality, seed), **settings)
+    key = sampling_key(F.lit(1.0) if quality is None else quality, seed)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "source", key.alias("key"))
+    times = keyed.alias("k").join(plan.alias("p"), F.expr("k.source <=> p.source")).select("row", _epochs(F.col("key")).alias("n"))
+    return times.where("n > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n")))).select("row.*")

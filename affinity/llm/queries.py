@@ -15,7 +15,7 @@ from affinity.llm.decontamination import contamination
 from affinity.llm.exact_dedup import exact_duplicates
 from affinity.llm.language_id import fit_languages, language_of
 from affinity.llm.line_dedup import without_repeated_passages
-from affinity.llm.mixing import mixed
+from affinity.llm.mixing import letter_share, mixed
 from affinity.llm.secrets import KINDS, fit_tagger, secrets_in
 from affinity.llm.simhash import near_duplicate_groups
 from affinity.llm.token_counts import section_token_counts
@@ -50,21 +50,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn
-    and share one and a half times all words, none giving more than twice its size. Documents
-    that ``labels`` calls good are four times as likely to come first as those it calls bad."""
-    return mixed(with_quality(spark, _documents(spark, data_dir), data_dir), F.col("quality_weight")).select(
+    and share one and a half times all words, none giving more than twice its size. Prose is more
+    likely to come first than tables, code and strings of signs."""
+    return mixed(_documents(spark, data_dir), F.pow(letter_share(F.col("text")), 4)).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "epochs")
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``source`` and ``quality_weight``: 1 for good documents, 0.25 for bad
-    ones, 0.5 for those without a label."""
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    weight = F.when(labels["quality"] > 0, 1.0).when(labels["quality"] == 0, 0.25).otherwise(0.5)
-    return docs.join(labels, docs["doc_id"] == labels["doc_id"], "left").select(
-        docs["doc_id"], docs["text"], docs["source"], weight.alias("quality_weight"))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, predicted from its whole text. A third of the documents,
     picked by a checksum of their id, is held out from learning to measure the accuracy."""

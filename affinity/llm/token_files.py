@@ -9,6 +9,7 @@ with their order and ``base``, the number of ids in all pairs before it.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 import zlib
@@ -32,21 +33,30 @@ class WordEncoder:
     tokens and belongs to none. Then a text's ids are those of its words in a row, and words
     seen lately needn't be encoded again."""
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._new: dict[str, np.ndarray] = {}
-        self._old: dict[str, np.ndarray] = {}
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
         self._remembered = remembered
+        # Most vocabularies only lower-case a word of plain letters before merging its characters.
+        # Then such words can skip the other steps, which take longer than the merging.
+        self._skips = all(self._merge(w) == self._tokenizer.encode(w, add_special_tokens=False).ids
+                          for w in ("the", "The", "INTERNATIONAL", "aQzx", "s", "ll", "xkcdwq"))
 
-    def _ids(self, word: str) -> np.ndarray:
+    def _merge(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word.lower())]
+
+    def _ids(self, word: str) -> bytes:
         ids = self._new.get(word)
         if ids is None:
             ids = self._old.get(word)
             if ids is None:
-                ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.width)
+                plain = self._skips and word.isascii() and word.isalpha()
+                found = self._merge(word) if plain else self._tokenizer.encode(word, add_special_tokens=False).ids
+                ids = np.array(found, self.width).tobytes()
             if len(self._new) >= self._remembered:
                 self._old, self._new = self._new, {}
             self._new[word] = ids
@@ -58,8 +68,8 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         which = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         known = [self._ids(w) for w in words.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.concatenate(known) if known else np.zeros(0, self.width)
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // self.width.itemsize
+        flat = np.frombuffer(b"".join(known), self.width)
         first = np.cumsum(lengths) - lengths
         of_word = lengths[which]
         ends = np.cumsum(of_word)
@@ -69,6 +79,12 @@ class WordEncoder:
         return flat[places], np.diff(borders)
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One for all tasks of a Python worker, which so remembers the words of earlier tasks."""
+    return WordEncoder(path)
+
+
 def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
 
@@ -91,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         files, root = _open(folder)
         files.create_dir(root, recursive=True)
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
-        encoder, ids, counts = WordEncoder(tokenizer), [], []
+        encoder, ids, counts = _encoder(tokenizer), [], []
         last = np.zeros(0, encoder.width) if end_id is None else np.array([end_id], encoder.width)
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:

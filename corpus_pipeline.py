@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm.decontamination import contamination
 from affinity.llm.language_id import UNDETERMINED, fit_languages, language_of
-from affinity.llm.mixing import mixed
-from affinity.llm.queries import with_quality
+from affinity.llm.mixing import letter_share, with_repeats
 from affinity.llm.simhash import without_near_duplicates
 from affinity.llm.token_files import read_token_files, write_token_files
 from affinity.sources.tables import read_table
@@ -47,14 +46,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources have their target weights. Rows that
-    share id, source and size are repeated alike."""
-    mix = mixed(with_quality(spark, docs, data_dir), F.col("quality_weight"))
-    times = stored(mix.where("epochs > 0").groupBy("doc_id", "source").agg(F.max("epochs").alias("times")), "mix")
-    again = F.explode(F.sequence(F.lit(1), times["times"].cast("int")))
-    return docs.join(times, docs["doc_id"].eqNullSafe(times["doc_id"]) & docs["source"].eqNullSafe(
-        times["source"])).select(*[docs[c] for c in docs.columns], again.alias("epoch_of_the_mix")).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """Repeats or leaves out documents so that the sources have their target weights; prose is
+    preferred to tables, code and strings of signs."""
+    return with_repeats(docs, F.pow(letter_share(F.col("text")), 4))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
