@@ -99,7 +99,8 @@ def distinct_pairs_with_attributes(filled: DataFrame, user_col: str = USER, item
                                    attrs: tuple[str, ...] = ("platform", "operating_system")) -> DataFrame:
     """Distinct pairs carrying the smallest attribute combination among their rows."""
     best = F.min(F.struct(*[F.col(a) for a in attrs])).alias("_best")
-    return (filled.groupBy(user_col, item_col).agg(best)
+    # Repeat views collapse inside each task first; a minimum of texts alone would sort them all.
+    return (filled.select(user_col, item_col, *attrs).distinct().groupBy(user_col, item_col).agg(best)
             .select(user_col, item_col, *[F.col(f"_best.{a}").alias(a) for a in attrs]))
 
 

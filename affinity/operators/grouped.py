@@ -1,7 +1,7 @@
 """Mining many groups (platforms, countries, periods) with few FP-Growth fits.
 
 Each group g has its own basket count N_g and so its own minimum count
-m_g = ceil(min_support * N_g). Groups are put in classes by floor(log2(m_g)); one fit
+m_g = ceil(min_support * N_g), or the count that rules must reach if that is larger. Groups are put in classes by floor(log2(m_g)); one fit
 per class mines every group of the class together, with each item tagged by its
 group so no itemset mixes groups, at the smallest minimum count of the class. Each
 group's itemsets are then cut back to its own m_g. The number of fits grows with
@@ -18,28 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.mining import min_count, rules_from_itemsets
+from affinity.storage import stored
 
 _SEP = "\u0001"
 
 
-def grouped_itemsets(baskets: DataFrame, group_col: str, min_support: float,
-                     items_col: str = "items", num_partitions: int | None = None) -> DataFrame:
-    """Frequent itemsets of every group: columns ``group_col, items, freq, _n``."""
-    its, gval = _itemsets_by_id(baskets, group_col, min_support, items_col, num_partitions)
-    return its.select(gval.alias(group_col), "items", "freq", "_n")
-
-
 def _itemsets_by_id(baskets: DataFrame, group_col: str, min_support: float,
-                    items_col: str = "items", num_partitions: int | None = None):
+                    least_count: int = 1, items_col: str = "items", num_partitions: int | None = None):
     """Itemsets keyed by a non-NULL group number ``_gid``, and the expression that turns
     ``_gid`` back into the group value (NULL groups included)."""
-    stats = baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).collect()
+    stats = baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least_count).collect()
     if not stats:
         gtype = baskets.schema[group_col].dataType
         empty = baskets.sparkSession.createDataFrame([], "_gid int, items array<string>, freq bigint, _n bigint")
         return empty, F.lit(None).cast(gtype)
     # One row per group: the group table is a dimension (platforms, countries, periods).
-    groups = [(r[0], int(r[1]), min_count(min_support, int(r[1]))) for r in stats]
+    groups = [(r[0], int(r[1]), max(least_count, min_count(min_support, int(r[1])))) for r in stats]
     gid = {g: k for k, (g, _, _) in enumerate(groups)}
     classes: dict[int, list[int]] = {}
     for g, _, m in groups:
@@ -76,12 +70,16 @@ def _itemsets_by_id(baskets: DataFrame, group_col: str, min_support: float,
     gval = (F.element_at(from_id, F.col("_gid")) if from_id is not None else F.lit(None)).cast(gtype)
     its = (out.filter(F.col("freq") >= F.element_at(thr, F.col("_gid")))
            .select("_gid", "items", "freq", F.element_at(nmap, F.col("_gid")).cast("bigint").alias("_n")))
-    return its, gval
+    # Rule derivation reads the itemsets several times.
+    return stored(its, "itemsets"), gval
 
 
 def grouped_rules(baskets: DataFrame, group_col: str, min_support: float, min_confidence: float,
-                  items_col: str = "items") -> DataFrame:
-    """Association rules mined separately per group, with the group column first."""
-    its, gval = _itemsets_by_id(baskets, group_col, min_support, items_col)
+                  least_count: int = 1, items_col: str = "items") -> DataFrame:
+    """Association rules mined separately per group, with the group column first.
+
+    Only rules backed by ``least_count`` baskets or more are wanted; as every part of such a
+    rule's itemset is as frequent, small groups needn't be mined below that count."""
+    its, gval = _itemsets_by_id(baskets, group_col, min_support, least_count, items_col)
     rules = rules_from_itemsets(its, None, min_confidence, by=["_gid"])
     return rules.select(gval.alias(group_col), *[c for c in rules.columns if c != "_gid"])

@@ -1,51 +1,62 @@
-"""Pairwise co-occurrence of items without thresholds."""
+"""How often two items share a basket."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.storage import stored
 
-def pair_lift(baskets: DataFrame, items_col: str = "items", max_vocabulary: int = 4096) -> DataFrame:
-    """Every unordered pair a < b seen together in a basket, with both counts, the
-    support, confidence both ways and lift.
-
-    Each basket becomes a binary vector over the item vocabulary; for every item a the
-    vectors of baskets holding a are summed with MLlib's ``Summarizer``, which combines
-    partial sums inside each task. That gives the whole row of co-occurrence counts of
-    a without ever listing the pairs of a basket, and a common item is summed in
-    pieces rather than gathered in one place. The vocabulary is checked against
-    ``max_vocabulary`` because each partial sum holds one dense vector of that length.
+
+def pair_counts(pairs: DataFrame, user_col: str, item_col: str) -> DataFrame:
+    """``a, b, n_ab, n_a, n_b`` for every two items ``a < b`` that a user has both.
+
+    ``pairs`` holds distinct (user, item) rows. It is stored and joined with itself by user:
+    Spark splits the rows of a user with a very large basket over many tasks, and each task
+    adds up its pairs before they are shuffled, so no basket is ever gathered in one place.
     """
-    n = baskets.count()
-    schema = ("category_a string, category_b string, n_ab bigint, n_a bigint, n_b bigint, support double, "
-              "confidence_ab double, confidence_ba double, lift double")
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], schema)
-    model = CountVectorizer(inputCol=items_col, outputCol="_v", binary=True, minDF=1.0, minTF=1.0,
-                            vocabSize=max_vocabulary + 1).fit(baskets)
-    vocab = list(model.vocabulary)
-    if len(vocab) > max_vocabulary:
-        raise ValueError(f"more than {max_vocabulary} distinct items; raise max_vocabulary")
-    names = F.lit(vocab)
-    sums = (model.transform(baskets)
-            .select(F.explode(items_col).alias("category_a"), "_v")
-            .groupBy("category_a").agg(Summarizer.sum(F.col("_v")).alias("_sum")))
-    counts = (sums.select("category_a", F.posexplode(vector_to_array("_sum")).alias("_pos", "_cnt"))
-              .filter(F.col("_cnt") > 0)
-              .select("category_a", F.element_at(names, F.col("_pos") + 1).alias("category_b"),
-                      F.col("_cnt").cast("bigint").alias("n_ab")))
-    single = counts.filter(F.col("category_a") == F.col("category_b")).select(
-        F.col("category_a").alias("_item"), F.col("n_ab").alias("_n"))
-    nd = F.lit(float(n))
-    return (counts.filter(F.col("category_a") < F.col("category_b"))
-            .join(single.withColumnRenamed("_item", "category_a").withColumnRenamed("_n", "n_a"), "category_a")
-            .join(single.withColumnRenamed("_item", "category_b").withColumnRenamed("_n", "n_b"), "category_b")
-            .select("category_a", "category_b", "n_ab", "n_a", "n_b",
-                    (F.col("n_ab") / nd).alias("support"),
-                    (F.col("n_ab") / F.col("n_a")).alias("confidence_ab"),
-                    (F.col("n_ab") / F.col("n_b")).alias("confidence_ba"),
-                    (F.col("n_ab").cast("double") * nd / (F.col("n_a").cast("double") * F.col("n_b").cast("double"))).alias("lift")))
+    pairs = stored(pairs.select(F.col(user_col).alias("user"), F.col(item_col).alias("item")), "pairs")
+    left, right = pairs.withColumnRenamed("item", "a"), pairs.withColumnRenamed("item", "b")
+    both = left.join(right, "user").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n_ab"))
+    single = stored(pairs.groupBy("item").agg(F.count("*").alias("n")), "item-counts")
+    return both.join(single.toDF("a", "n_a"), "a").join(single.toDF("b", "n_b"), "b").select("a", "b", "n_ab", "n_a", "n_b")
+
+
+def pair_lift(baskets: DataFrame, items_col: str = "items") -> DataFrame:
+    """Every unordered pair a < b seen together in a basket, with both counts, the
+    support, confidence both ways and lift. Any number of items may occur."""
+    kept = stored(baskets.select(F.monotonically_increasing_id().alias("basket"), F.array_distinct(items_col).alias("items")),
+                  "baskets")
+    nd = F.lit(float(kept.count()))
+    return pair_counts(kept.select("basket", F.explode("items").alias("item")), "basket", "item").select(
+        F.col("a").alias("category_a"), F.col("b").alias("category_b"), "n_ab", "n_a", "n_b",
+        (F.col("n_ab") / nd).alias("support"),
+        (F.col("n_ab") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("n_ab") / F.col("n_b")).alias("confidence_ba"),
+        (F.col("n_ab").cast("double") * nd / (F.col("n_a").cast("double") * F.col("n_b").cast("double"))).alias("lift"))
+
+
+def pair_rules(pairs: DataFrame, user_col: str, item_col: str, min_support: float = 0.001,
+               min_confidence: float = 0.10) -> DataFrame:
+    """Rules from one item to another: ``item, recommended, confidence, lift, support, support_count``.
+
+    ``pairs`` holds distinct (user, item) rows. Users with two or more items count, however
+    many they have. Items too rare for any rule are removed before pairs are formed, which
+    bounds the largest basket by the number of frequent items."""
+    pairs = stored(pairs.select(user_col, item_col), "pairs")
+    users = stored(pairs.groupBy(user_col).count().where("count >= 2").select(user_col), "users")
+    n = users.count()
+    least = math.ceil(float(min_support) * float(n))
+    kept = pairs.join(users, user_col, "left_semi")
+    frequent = stored(kept.groupBy(item_col).count().where(F.col("count") >= least).select(item_col), "frequent-items")
+    counts = pair_counts(kept.join(frequent, item_col, "left_semi"), user_col, item_col).where(F.col("n_ab") >= least)
+    ways = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("recommended"), "n_a", "n_b"),
+                             F.struct(F.col("b").alias("item"), F.col("a").alias("recommended"),
+                                      F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))))
+    confidence = F.col("n_ab") / F.col("r.n_a")
+    return counts.select("n_ab", ways.alias("r")).where(confidence >= min_confidence).select(
+        "r.item", "r.recommended", confidence.alias("confidence"),
+        (confidence / (F.col("r.n_b") / F.lit(float(n)))).alias("lift"),
+        (F.col("n_ab") / F.lit(float(n))).alias("support"), F.col("n_ab").alias("support_count"))

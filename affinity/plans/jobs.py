@@ -38,9 +38,10 @@ def affinity_run(spark: SparkSession, data_dir: str, config: AffinityConfig | No
                  log: DataFrame | None = None, kind: str = "affinity") -> AffinityRun:
     """The shared, stored run over ``watch_log`` of ``data_dir``."""
     cfg = config or AffinityConfig()
-    key = (id(spark), data_dir, cfg.fingerprint(), kind)
+    log = log if log is not None else watch_log(spark, data_dir)
+    key = (id(spark), input_identity(log), cfg.fingerprint(), kind)
     if key not in _RUNS:
-        _RUNS[key] = AffinityRun(spark, log if log is not None else watch_log(spark, data_dir), cfg, kind=kind)
+        _RUNS[key] = AffinityRun(spark, log, cfg, kind=kind)
     return _RUNS[key]
 
 
@@ -206,7 +207,7 @@ def catalog_category_baskets(spark, data_dir):
     log = watch_log(spark, data_dir)
     videos = read_table(spark, data_dir, "videos").select("video_id", F.col(ITEM).alias("_cat"))
     rows = (log.filter(F.col(USER).isNotNull() & (norm_user(USER) != ""))
-            .select(norm_user(USER).alias(USER), "video_id")
+            .select(norm_user(USER).alias(USER), "video_id").distinct()
             .join(videos, "video_id")
             .filter(is_valid(F.lit("x"), "_cat"))
             .select(USER, norm_item("_cat").alias(ITEM)).distinct())
@@ -269,10 +270,9 @@ def _quality(rules: DataFrame) -> DataFrame:
 def rules_by_platform(spark, data_dir):
     """Quality rules per client platform, over clean pairs seen on that platform."""
     run = affinity_run(spark, data_dir)
-    rows = (run.filled.select(USER, ITEM, "platform")
-            .join(run.clean_pairs, [USER, ITEM], "left_semi").distinct())
+    rows = run.filled.select(USER, ITEM, "platform").distinct().join(run.clean_pairs, [USER, ITEM], "left_semi")
     baskets = B.filter_min_size(rows.groupBy("platform", USER).agg(F.sort_array(F.collect_set(ITEM)).alias("items")), 2)
-    rules = _quality(grouped_rules(baskets, "platform", 0.001, 0.10))
+    rules = _quality(grouped_rules(baskets, "platform", 0.001, 0.10, 30))
     return rules.select("platform", "antecedent", "consequent", "confidence", "lift", "support_count")
 
 
@@ -281,7 +281,7 @@ def rules_by_country(spark, data_dir):
     run = affinity_run(spark, data_dir)
     profiles = read_table(spark, data_dir, "watchers").select(USER, "country")
     baskets = run.baskets.join(profiles, USER, "left")
-    rules = _quality(grouped_rules(baskets, "country", 0.001, 0.10))
+    rules = _quality(grouped_rules(baskets, "country", 0.001, 0.10, 30))
     return rules.select("country", "antecedent", "consequent", "confidence", "lift", "support_count")
 
 
@@ -296,9 +296,10 @@ def order_brand_rules(spark, data_dir):
     return obr(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
 
 
-def video_rules(spark, data_dir):
-    from affinity.plans.variants import video_rules as vr
-    return vr(watch_log(spark, data_dir), read_table(spark, data_dir, "videos"))
+def video_pair_rules(spark, data_dir):
+    """For each video, the other videos that its watchers also watch."""
+    from affinity.plans.variants import video_pair_rules as rules
+    return rules(watch_log(spark, data_dir), read_table(spark, data_dir, "videos"))
 
 
 def sampled_rule_mining(spark, data_dir, fraction: float = 0.5, seed: int = 42):
@@ -405,5 +406,5 @@ def rules_by_plan(spark, data_dir):
     NULL group."""
     run = affinity_run(spark, data_dir)
     profiles = read_table(spark, data_dir, "watchers").select(USER, F.lower(F.trim("plan")).alias("plan"))
-    rules = _quality(grouped_rules(run.baskets.join(profiles, USER, "left"), "plan", 0.001, 0.10))
+    rules = _quality(grouped_rules(run.baskets.join(profiles, USER, "left"), "plan", 0.001, 0.10, 30))
     return rules.select("plan", "antecedent", "consequent", "confidence", "lift", "support_count")

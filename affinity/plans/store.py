@@ -40,9 +40,15 @@ def run_root(spark: SparkSession, kind: str, *parts) -> str:
     return f"{shared_folder(spark)}/{kind}-{digest}"
 
 
+def _size_and_time(spark: SparkSession, file: str) -> tuple[int, int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
 def input_identity(df: DataFrame) -> tuple:
     """An identity of what a DataFrame computes, for naming stored runs: the files it
-    reads and its physical plan with expression ids removed, so a filtered or projected
+    reads, with size and time of change, so a replaced file is read afresh, and its physical plan with expression ids removed, so a filtered or projected
     log never shares stored stages with another. The plan text is the same in every
     process for the same files and transformations, so a restarted job finds its
     stages. In-memory data has no files; its semantic hash stands in for them."""
@@ -53,7 +59,7 @@ def input_identity(df: DataFrame) -> tuple:
     with contextlib.redirect_stdout(buf):
         df.explain()
     plan = re.sub(r"#\d+L?|plan_id=\d+", "", buf.getvalue())
-    files = tuple(sorted(df.inputFiles()))
+    files = tuple((f, *_size_and_time(df.sparkSession, f)) for f in sorted(df.inputFiles()))
     return files + (plan,) if files else (plan, df.semanticHash())
 
 

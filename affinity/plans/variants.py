@@ -9,19 +9,13 @@ from affinity.config import AffinityConfig
 from affinity.functions.keys import norm_user
 from affinity.operators import mining as M
 from affinity.operators.grouped import grouped_rules
+from affinity.operators.pairs import pair_rules
 from affinity.plans.staged_run import AffinityRun
+from affinity.storage import stored
 
 USER, ITEM = "hash_watcher_id", "category_name"
 
 
-def mine_all(baskets: DataFrame, min_support: float = 0.001, min_confidence: float = 0.10,
-             items_col: str = "items") -> DataFrame:
-    """Rules over every given basket (no split)."""
-    n = baskets.count()
-    its = M.frequent_itemsets(baskets, min_support, items_col) if n else M.empty_itemsets(baskets, items_col)
-    return M.rules_from_itemsets(its, n, min_confidence)
-
-
 def mine_pairs(pairs: DataFrame, user_col: str, item_col: str, min_support: float = 0.001,
                min_confidence: float = 0.10, min_items: int = 2) -> DataFrame:
     """Rules over the baskets of distinct (user, item) pairs with at least ``min_items``
@@ -40,28 +34,18 @@ def mine_pairs(pairs: DataFrame, user_col: str, item_col: str, min_support: floa
     frequent = kept.groupBy(item_col).agg(F.count(F.lit(1)).alias("_f")).filter(F.col("_f") >= m)
     pruned = kept.join(frequent.select(item_col), item_col, "left_semi")
     baskets = pruned.groupBy(user_col).agg(F.sort_array(F.collect_set(item_col)).alias("items"))
-    its = M.frequent_itemsets_min_count(baskets, m)
+    # Rule derivation reads the itemsets several times.
+    its = stored(M.frequent_itemsets_min_count(stored(baskets, "baskets"), m), "itemsets")
     return M.rules_from_itemsets(its, n, min_confidence)
 
 
-def video_rules(log: DataFrame, videos: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """Rules between individual videos: valid watchers, videos present in the catalogue.
-
-    As for categories, watchers with more distinct videos than the exact ``quantile``
-    of all watchers are set aside as bots first: the kiosk and crawler accounts share
-    hundreds of videos, and every subset of what they share would otherwise be a
-    frequent itemset."""
-    from affinity.operators.cleaning import activity_cutoff, scalar
-    pairs = (log.filter(F.col(USER).isNotNull() & (norm_user(USER) != "") & F.col("video_id").isNotNull())
-             .select(norm_user(USER).alias(USER), "video_id")
-             .join(videos.select("video_id"), "video_id", "left_semi")
-             .distinct())
-    counts = pairs.groupBy(USER).agg(F.count(F.lit(1)).alias("n_item"))
-    cutoff = scalar(activity_cutoff(counts, quantile))
-    if cutoff is not None:
-        keep = counts.filter(F.col("n_item") <= F.lit(cutoff)).select(USER)
-        pairs = pairs.join(keep, USER, "left_semi")
-    return mine_pairs(pairs, USER, "video_id")
+def video_pair_rules(log: DataFrame, videos: DataFrame) -> DataFrame:
+    """Videos that the watchers of a video also watch: valid watchers, videos of the catalogue,
+    and no watcher left out, however many videos it has."""
+    seen = (log.filter(F.col(USER).isNotNull() & (norm_user(USER) != "") & F.col("video_id").isNotNull())
+            .select(norm_user(USER).alias(USER), "video_id").distinct())
+    rules = pair_rules(seen.join(videos.select("video_id"), "video_id", "left_semi"), USER, "video_id")
+    return rules.withColumnsRenamed({"item": "video_id", "recommended": "recommended_video_id"})
 
 
 def order_brand_rules(lineitem: DataFrame, part: DataFrame) -> DataFrame:
@@ -85,7 +69,7 @@ def rule_drift(spark, log: DataFrame, split_at: str, config: AffinityConfig | No
     second = AffinityRun(spark, log.filter(F.col("watched_at") >= at), cfg, kind="drift-second-" + split_at)
     baskets = (first.baskets.withColumn("half", F.lit("first"))
                .unionByName(second.baskets.withColumn("half", F.lit("second"))))
-    rules = M.filter_quality_rules(grouped_rules(baskets, "half", min_support, min_confidence),
+    rules = M.filter_quality_rules(grouped_rules(baskets, "half", min_support, min_confidence, cfg.min_count),
                                    cfg.min_lift, cfg.min_count)
     a = rules.filter(F.col("half") == "first").select("antecedent", "consequent",
                                                        F.col("lift").alias("lift_first"),

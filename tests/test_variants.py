@@ -1,38 +1,62 @@
 """Mining variants on rows built here: videos and retail orders."""
 
 import random
+from collections import Counter
 
 from affinity.operators import mining as M
-from affinity.plans.variants import mine_pairs, order_brand_rules, video_rules
+from affinity.operators.grouped import grouped_rules
+from affinity.operators.pairs import pair_lift
+from affinity.plans import jobs
+from affinity.plans.variants import mine_pairs, order_brand_rules, video_pair_rules
 
 from test_mining import brute_rules
 
 
-def test_video_rules_skip_unknown_videos_and_bots(spark):
+def test_video_pairs_keep_every_watcher(spark):
     rnd = random.Random(4)
-    rows = []
-    # Made-up views: 40 watchers over videos 1..6, one bot watching everything,
-    # views of a video missing from the catalogue, blank and NULL watcher ids.
-    for k in range(40):
-        for v in rnd.sample(range(1, 7), rnd.randint(1, 4)):
-            rows.append((f"w{k}", v))
-    rows += [("bot", v) for v in range(1, 7)] + [("w1", 99), ("  ", 1), (None, 2), (" w2", None)]
+    # Made-up views: 60 watchers of a few videos, a kiosk that plays all of them, a video
+    # missing from the catalogue, blank and NULL watcher ids, repeated views.
+    rows = [(f"w{k}", v) for k in range(60) for v in rnd.sample(range(1, 300), rnd.randint(1, 9))]
+    rows += [("kiosk", v) for v in range(1, 300)] + rows[:50] + [("w1", 999), ("  ", 1), (None, 2), (" w2", None), (" w3 ", 5)]
     log = spark.createDataFrame(rows, "hash_watcher_id string, video_id bigint")
-    videos = spark.createDataFrame([(v,) for v in range(1, 7)], "video_id bigint")
-    got = {(tuple(r["antecedent"]), tuple(r["consequent"])): (r["confidence"], r["lift"], r["support"], r["support_count"])
-           for r in video_rules(log, videos, quantile=0.99).collect()}
+    videos = spark.createDataFrame([(v,) for v in range(1, 300)], "video_id bigint")
     baskets = {}
     for u, v in rows:
-        if u is None or not u.strip() or v is None or v > 6:
-            continue
-        baskets.setdefault(u.strip(), set()).add(v)
-    sizes = sorted(len(b) for b in baskets.values())
-    cutoff = next(c for c in sizes if sum(s <= c for s in sizes) >= 0.99 * len(sizes))
-    kept = [sorted(b) for b in baskets.values() if len(b) <= cutoff and len(b) >= 2]
-    want = brute_rules(kept, 0.001, 0.10)
+        if u and u.strip() and v and v < 300:
+            baskets.setdefault(u.strip(), set()).add(v)
+    baskets = [b for b in baskets.values() if len(b) >= 2]
+    n, one, two = len(baskets), Counter(), Counter()
+    for b in baskets:
+        one.update(b)
+        two.update((x, y) for x in b for y in b if x != y)
+    want = {k: (c / one[k[0]], c / one[k[0]] / (one[k[1]] / n), c / n, c) for k, c in two.items() if c / one[k[0]] >= 0.1}
+    got = {(r["video_id"], r["recommended_video_id"]): tuple(r)[2:] for r in video_pair_rules(log, videos).collect()}
     assert got == want
 
 
+def test_pair_lift_of_thousands_of_items(spark):
+    rnd = random.Random(5)
+    baskets = [[f"c{i}" for i in range(k, 5000, 97)] for k in range(97)] + [[f"c{rnd.randrange(5000)}" for _ in range(5)]]
+    got = {(r[0], r[1]): r["n_ab"] for r in pair_lift(spark.createDataFrame([(b,) for b in baskets], "items array<string>")).collect()}
+    assert got == Counter((x, y) for b in baskets for x in set(b) for y in set(b) if x < y)
+
+
+def test_groups_mined_at_the_wanted_count_give_the_same_rules(spark):
+    rnd = random.Random(6)
+    rows = [(g, [c for c in "abcdefgh" if rnd.random() < 0.4]) for g, n in (("x", 200), (None, 90), ("tiny", 12)) for _ in range(n)]
+    baskets = spark.createDataFrame(rows, "g string, items array<string>")
+    low, high = (grouped_rules(baskets, "g", 0.001, 0.1, c).where("support_count >= 20") for c in (1, 20))
+    assert low.count() > 20 and low.exceptAll(high).count() == 0 and high.exceptAll(low).count() == 0
+
+
+def test_replaced_input_is_read_afresh(spark, tmp_path):
+    path = f"{tmp_path}/watch_log.parquet"
+    for n in (3, 5):
+        rows = [(None, "film")] * n + [("w", "film")]
+        spark.createDataFrame(rows, "hash_watcher_id string, category_name string").coalesce(1).toPandas().to_parquet(path)
+        assert jobs.invalid_row_audit(spark, str(tmp_path)).first()["null_watcher"] == n
+
+
 def test_order_brand_rules(spark):
     lineitem = spark.createDataFrame(
         [(1, 10), (1, 11), (1, 10), (2, 11), (2, 12), (3, 10), (3, 12), (3, 13), (4, 13), (5, 10), (5, 11)],
