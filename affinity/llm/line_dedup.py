@@ -74,36 +74,41 @@ def without_repeated_passages(docs: DataFrame, **settings) -> DataFrame:
     """Every text without the passages that occurred before.
 
     Reads ``doc_id`` (an integer) and ``text``. Of equal chunks the one in the document with the
-    smallest id stays, within it the first; null ids come last. Returns one row per distinct id
-    and text: ``doc_id``, ``text_hash``, ``n_lines``, ``n_removed`` (lines) and ``text``, what is left,
-    which is null for null texts. A text of which everything occurred before is left empty.
-    Rows that repeat id and text are one document. ``settings`` are those of
-    :func:`line_chunks` and :func:`chunk_ends`.
+    smallest id stays, within it the first; null ids come last. Returns one row per input row:
+    ``doc_id``, ``n_lines``, ``n_removed`` (lines) and ``text``, what is left, which is null for null
+    texts. A text of which everything occurred before is left empty. Rows that repeat id and text
+    are one document and are shortened alike. ``settings`` are those of :func:`line_chunks` and
+    :func:`chunk_ends`.
+
+    Texts are moved twice: once to compare chunks, where equal ones of a task are merged before,
+    and once to meet the list of their removed lines.
     """
-    chunks = stored(line_chunks(docs, **settings), "line-chunks")
+    content = ["digest", "check", "length"]
+    chunks = line_chunks(docs, **settings).where("digest is not null").withColumns(
+        {"check": F.xxhash64(F.lit(1), "chunk"), "length": F.length("chunk")})
+    places = stored(chunks.select("doc_id", "text_hash", "at", "n_lines", *content), "passages")
+    repeated = stored(chunks.groupBy("digest", "chunk").count().where("count > 1").select(
+        "digest", F.xxhash64(F.lit(1), "chunk").alias("check"), F.length("chunk").alias("length")), "repeated-passages")
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "at")
-    repeated = stored(chunks.where("digest is not null").groupBy("digest").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest"), "repeated-digests")
-    # Only chunks whose digest occurs twice are compared; equal ones of a task are merged before.
-    doubtful = chunks.join(repeated, "digest", "left_semi")
-    first = stored(doubtful.groupBy("digest", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first != last").select("digest", F.xxhash64(F.lit(1), "chunk").alias("check"), F.length("chunk").alias("length"),
-                                "first"), "first-passages")
-    key = ["doc_id", "text_hash", "at"]
-    gone = stored(doubtful.select(*key, "digest", "n_lines", F.xxhash64(F.lit(1), "chunk").alias("check"), F.length(
-        "chunk").alias("length"), place.alias("place")).join(first, ["digest", "check", "length"]).where(
-        "place != first").select(*key, "n_lines").distinct(), "removed-chunks")
-    touched = stored(gone.select("doc_id", "text_hash").distinct(), "shortened-documents")
-    same = lambda a, b, *more: F.expr(" and ".join(f"{a}.{c} <=> {b}.{c}" for c in ("doc_id", "text_hash", *more)))
-    pieces = (chunks.alias("c").join(touched.alias("t"), same("c", "t"), "left_semi").alias("c")
-              .join(gone.alias("g"), same("c", "g", "at"), "left")
-              .select("c.doc_id", "c.text_hash", "c.at", "c.n_lines", "chunk", F.col("g.at").isNotNull().alias("gone")))
-    kept = F.array_sort(F.collect_set(F.when(~F.col("gone"), F.struct("at", "chunk"))))
-    shorter = pieces.groupBy("doc_id", "text_hash").agg(
-        F.array_join(F.transform(kept, lambda c: c["chunk"]), "\n").alias("text"),
-        F.sum(F.when(F.col("gone"), F.col("n_lines")).otherwise(0)).alias("n_removed"), F.sum("n_lines").alias("n_lines"))
+    doubtful = stored(places.join(repeated, content), "places-of-repeated-passages")
+    first = stored(doubtful.groupBy(*content).agg(F.min(place).alias("first")), "first-passages")
+    gone = stored(doubtful.join(first, content).where(place != F.col("first")).groupBy("doc_id", "text_hash").agg(
+        F.array_sort(F.collect_set(F.struct("at", "n_lines"))).alias("gone")), "removed-lines")
+
+    lines = F.split("text", "\n", -1)
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    rest = whole.alias("d").join(touched.alias("t"), same("d", "t"), "left_anti").select(
-        "doc_id", "text_hash", (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).alias("n_lines"),
-        F.lit(0).cast("long").alias("n_removed"), "text")
-    return rest.unionByName(shorter.select("doc_id", "text_hash", "n_lines", "n_removed", "text"))
+    # The same join at every size: the list grows with the corpus.
+    found = whole.alias("d").join(gone.hint("merge").alias("g"), F.expr(
+        "d.doc_id <=> g.doc_id and d.text_hash = g.text_hash"), "left").select(
+        "d.doc_id", "text", lines.alias("lines"), F.coalesce("gone", F.array().cast("array<struct<at:int,n_lines:int>>")).alias("gone"))
+    borders = F.concat("gone", F.array(F.struct(F.size("lines").alias("at"), F.lit(0).alias("n_lines"))))
+
+    def kept_before(border, i):
+        last = F.get("gone", i - 1)
+        start = F.coalesce(last["at"] + last["n_lines"], F.lit(0))
+        return F.slice("lines", start + 1, border["at"] - start)
+
+    shorter = F.array_join(F.flatten(F.transform(borders, kept_before)), "\n")
+    removed = F.aggregate("gone", F.lit(0), lambda n, g: n + g["n_lines"])
+    return found.select("doc_id", F.when(F.col("text").isNotNull(), F.size("lines")).alias("n_lines"), removed.alias(
+        "n_removed"), F.when(F.size("gone") == 0, F.col("text")).otherwise(shorter).alias("text"))
