@@ -24,15 +24,14 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def words(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; none for null."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(_WORD), F.lit(0)),
-                      F.array().cast("array<string>"))
+    # Only in ASCII texts does the much faster lower() change no other letters.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.coalesce(F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _shingles(tokens: Column, length: int) -> Column:
-    """The hash of each run of ``length`` words, in order."""
-    last = F.size(tokens) - length + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(tokens, i, length)))
-                  ).otherwise(F.array().cast("array<long>"))
+def _shingle(tokens: Column, at: Column, length: int) -> Column:
+    """The hash of ``length`` words from place ``at`` on."""
+    return F.xxhash64(F.lit(length), *[F.get(tokens, at + i) for i in range(length)])
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -69,23 +68,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     lengths, total = sorted(sizes[0]), sizes[1] or 0
     blocks = max(1, math.ceil(total / (block_mb * 2**20)))
 
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-    tokens = found.select("*", F.explode(F.array(*[F.struct(F.lit(n).alias("length"), _shingles(
-        F.col("words"), n).alias("tokens")) for n in lengths])).alias("t")).select(
-        "doc_id", "text_hash", "words", F.col("t.length").alias("length"), F.posexplode("t.tokens").alias("at", "token")
-    ) if lengths else None
-
-    counted = found.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words")).distinct()
-    if tokens is None:
+    key = ["doc_id", "text_hash"]
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    counted = hashed.select(*key, F.size(words(F.col("text"))).cast("long").alias("n_words")).distinct()
+    if not lengths:
         nothing = counted.withColumns({"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>")})
         return nothing.withColumn("contaminated", F.lit(False))
 
-    parts = [distinct.select("win", length.alias("length"), F.posexplode(_shingles(F.col("win"), n)).alias(
-        "offset", "token")).where(F.col("length") == n) for n in lengths]
-    prefixes = parts[0]
-    for part in parts[1:]:
-        prefixes = prefixes.unionByName(part)
-    prefixes = stored(prefixes.withColumn("block", F.pmod(F.xxhash64("win"), F.lit(blocks))), "benchmark-shingles")
+    # Each word stands for the shingles that begin there; those cut off by the end match nothing.
+    # The outer form keeps Spark from splitting each text a second time to see if it has words.
+    shingles = [_shingle(F.col("words"), F.col("at"), n) for n in lengths]
+    tokens = hashed.select(*key, words(F.col("text")).alias("words")).select(
+        "*", F.posexplode_outer("words").alias("at", "word")).select(
+        *key, "words", "at", (shingles[0] if len(shingles) == 1 else F.explode(F.array(*shingles))).alias("token"))
+
+    own = F.coalesce(*[F.when(F.col("length") == n, _shingle(F.col("win"), F.col("offset"), n)) for n in lengths])
+    prefixes = stored(distinct.select("win", length.alias("length"), F.posexplode("win").alias("offset", "word")).where(
+        F.col("offset") + F.col("length") <= F.size("win")).select(
+        "win", "offset", own.alias("token"), F.pmod(F.xxhash64("win"), F.lit(blocks)).alias("block")), "benchmark-shingles")
 
     def each_block(match) -> DataFrame:
         result = match(0)
@@ -94,26 +94,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
         return result
 
     def frequency(block: int) -> DataFrame:
-        own = prefixes.where(F.col("block") == block).select("length", "token").distinct()
-        return tokens.select("length", "token").join(F.broadcast(own), ["length", "token"]).groupBy(
-            "length", "token").count()
+        own = prefixes.where(F.col("block") == block).select("token").distinct()
+        return tokens.select("token").join(F.broadcast(own), "token").groupBy("token").count()
 
-    counts = stored(each_block(frequency).groupBy("length", "token").agg(F.max("count").alias("count")), "rarity")
+    counts = stored(each_block(frequency).groupBy("token").agg(F.max("count").alias("count")), "rarity")
     # A shingle that no document has rules its window out.
-    rarest = stored(prefixes.join(counts, ["length", "token"], "left").groupBy("win", "block").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "offset", "length")).alias("r"))
-        .where("r.count > 0").select("win", "block", "r.token", "r.offset", "r.length"), "rarest-shingles")
+    rarest = stored(prefixes.join(counts, "token", "left").groupBy("win", "block").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "offset")).alias("r"))
+        .where("r.count > 0").select("win", "block", "r.token", "r.offset"), "rarest-shingles")
 
     def hits(block: int) -> DataFrame:
         own = F.broadcast(rarest.where(F.col("block") == block).drop("block"))
         start = F.col("at") - F.col("offset")
-        return tokens.join(own, ["length", "token"]).where(
+        return tokens.join(own, "token").where(
             (start >= 0) & (start + F.size("win") <= F.size("words"))
             & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("win")) == F.col("win"))
         ).select("doc_id", "text_hash", start.alias("start"), (start + F.size("win")).alias("end"), "win")
 
     spans = stored(each_block(hits), "benchmark-hits")
-    key = ["doc_id", "text_hash"]
     # Sorted by start, each span adds what lies beyond the end of those before it.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
