@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER = "hash_watcher_id"
@@ -53,13 +55,13 @@ def matching_rules(baskets: DataFrame, rules: DataFrame, items_col: str = "items
     execution splits hot keys."""
     index = rules.select(F.sort_array("antecedent").alias("_ante"), F.col("consequent")[0].alias("_cons"),
                          *[c for c in ("confidence", "lift") if c in rules.columns])
-    if item_freq and len(item_freq) <= 64:
-        _, posmap = _positions(item_freq)
-        index = _maybe_broadcast(_antecedent_key(index, item_freq).withColumn("_amask", _mask(F.col("_ante"), posmap)),
+    if item_freq:
+        names, posmap = _positions(item_freq)
+        index = _maybe_broadcast(_antecedent_key(index, item_freq).select("*", *_masks(F.col("_ante"), posmap, names, "_amask")),
                                  n_rules, max_broadcast_rules)
-        probe = baskets.select(user_col, F.col(items_col).alias("_items"), _mask(F.col(items_col), posmap).alias("_bmask"),
+        probe = baskets.select(user_col, F.col(items_col).alias("_items"), *_masks(F.col(items_col), posmap, names, "_bmask"),
                                F.explode(items_col).alias("_key"))
-        return probe.join(index, "_key").filter(F.col("_amask").bitwiseAND(F.bitwise_not("_bmask")) == 0)
+        return probe.join(index, "_key").filter(_held(names))
     index = _maybe_broadcast(_antecedent_key(index, item_freq), n_rules, max_broadcast_rules)
     return _probe(baskets, index, items_col, user_col)
 
@@ -69,17 +71,29 @@ def _positions(item_freq: dict):
     return names, F.map_from_arrays(F.lit(names), F.lit(list(range(len(names)))))
 
 
-def _mask(col, posmap):
-    """Bit set of the array's items that have a position; other items are ignored."""
-    one = F.lit(1).cast("bigint")
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(col, zero, lambda acc, x: acc.bitwiseOR(
-        F.coalesce(_bit(F.try_element_at(posmap, x)), zero)))
+def _words(names: list) -> range:
+    """The 64-bit words that hold a bit for each name."""
+    return range((len(names) + 63) // 64)
+
+
+def _masks(col: Column, posmap: Column, names: list, prefix: str) -> list[Column]:
+    """Bit set of the array's items that have a position, a column for every 64 names; other
+    items are ignored."""
+    def mask(word: int) -> Column:
+        return F.aggregate(col, F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseOR(_bit(F.try_element_at(posmap, x), word)))
+
+    return [mask(w).alias(f"{prefix}{w}") for w in _words(names)]
+
+
+def _bit(pos: Column, word: int) -> Column:
+    """The 64-bit word with only bit ``pos`` set, 0 if that bit lies in another word."""
+    own = (pos >= 64 * word) & (pos < 64 * (word + 1))
+    return F.when(own, F.call_function("shiftleft", F.lit(1).cast("bigint"), pos - 64 * word)).otherwise(F.lit(0).cast("bigint"))
 
 
-def _bit(pos):
-    """The 64-bit word with only bit ``pos`` set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), pos)
+def _held(names: list) -> Column:
+    """Whether the basket has every item of the antecedent."""
+    return reduce(Column.__and__, [F.col(f"_amask{w}").bitwiseAND(F.bitwise_not(f"_bmask{w}")) == 0 for w in _words(names)])
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", user_col: str = USER,
@@ -90,23 +104,26 @@ def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", us
 
     Rules are first grouped by antecedent, so each distinct antecedent is tested once
     per candidate basket whatever the number of consequents it has. When the frequent
-    items fit in 64 bits, antecedents, baskets and consequent sets are bit masks: the
-    subset test is one bitwise operation and a user's prediction is the OR of the
+    items are given, antecedents, baskets and consequent sets are bit masks: the
+    subset test is one bitwise operation for every 64 items and a user's prediction is the OR of the
     consequent masks of the antecedents it holds, aggregated map-side."""
     empty = F.array().cast("array<string>")
-    if item_freq and len(item_freq) <= 64:
+    if item_freq:
         names, posmap = _positions(item_freq)
         grouped = (_spread(rules, n_rules).groupBy(F.sort_array("antecedent").alias("_ante"))
-                   .agg(F.bit_or(_bit(F.try_element_at(posmap, F.col("consequent")[0]))).alias("_cmask"))
-                   .withColumn("_amask", _mask(F.col("_ante"), posmap)))
+                   .agg(*[F.bit_or(_bit(F.try_element_at(posmap, F.col("consequent")[0]), w)).alias(f"_cmask{w}")
+                          for w in _words(names)])
+                   .select("*", *_masks(F.col("_ante"), posmap, names, "_amask")))
         index = _maybe_broadcast(_antecedent_key(grouped, item_freq).drop("_ante"), n_rules, max_broadcast_rules)
-        probe = baskets.select(user_col, _mask(F.col(items_col), posmap).alias("_bmask"),
+        probe = baskets.select(user_col, *_masks(F.col(items_col), posmap, names, "_bmask"),
                                F.explode(items_col).alias("_key"))
-        per_user = (probe.join(index, "_key")
-                    .filter(F.col("_amask").bitwiseAND(F.bitwise_not("_bmask")) == 0)
-                    .groupBy(user_col, "_bmask").agg(F.bit_or("_cmask").alias("_p"))
-                    .select(user_col, F.col("_p").bitwiseAND(F.bitwise_not("_bmask")).alias("_p")))
-        decoded = F.filter(F.lit(names), lambda x, i: F.call_function("getbit", F.col("_p"), i) == 1)
+        new = [F.col(f"_p{w}").bitwiseAND(F.bitwise_not(f"_bmask{w}")) for w in _words(names)]
+        per_user = (probe.join(index, "_key").filter(_held(names))
+                    .groupBy(user_col, *[f"_bmask{w}" for w in _words(names)])
+                    .agg(*[F.bit_or(f"_cmask{w}").alias(f"_p{w}") for w in _words(names)])
+                    .select(user_col, F.array(*new).alias("_p")))
+        decoded = F.filter(F.lit(names), lambda x, i: F.call_function(
+            "getbit", F.get("_p", F.floor(i / 64).cast("int")), i % 64) == 1)
         return (baskets.join(per_user, user_col, "left")
                 .withColumn(out_col, F.when(F.col("_p").isNull(), empty).otherwise(decoded))
                 .drop("_p"))

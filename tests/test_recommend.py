@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from affinity.operators import baskets as B
 from affinity.operators import mining as M
 from affinity.operators import recommend as E
@@ -97,3 +99,17 @@ def test_predictions_never_repeat_history_and_hits_imply_coverage(spark):
     assert all(not set(r["prediction"]) & set(r["history"]) for r in pred)
     s = E.evaluate(spark.createDataFrame(pred)).first()
     assert s.n_hit <= s.n_covered <= s.n_test
+
+
+@pytest.mark.parametrize("n_items", [63, 64, 65, 200])
+def test_same_recommendations_for_any_number_of_items(spark, n_items):
+    draw = random.Random(n_items)
+    names = [f"i{k:03d}" for k in range(n_items)]
+    rules = {(tuple(sorted(draw.sample(names, draw.choice([1, 2])))), draw.choice(names)) for _ in range(300)}
+    rules |= {((names[0],), names[-1]), ((names[-1],), names[0])}
+    held = {f"u{k}": sorted(draw.sample(names, 12)) for k in range(20)} | {"first": [names[0]], "last": [names[-1]], "other": ["x"]}
+    want = {u: sorted({c for a, c in rules if set(a) <= set(b)} - set(b)) for u, b in held.items()}
+    got = E.recommend(spark.createDataFrame(list(held.items()), "hash_watcher_id string, items array<string>"),
+                      spark.createDataFrame([(list(a), [c]) for a, c in rules], "antecedent array<string>, consequent array<string>"),
+                      item_freq=dict.fromkeys(names, 1))
+    assert {r["hash_watcher_id"]: r["prediction"] for r in got.collect()} == want
