@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from affinity.storage import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Runs of digits, letters a-z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Runs of digits, letters and everything beyond ASCII. Java matches named classes several times
+#: faster than the same characters given as negated ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def words(text: Column) -> Column:
