@@ -4,10 +4,12 @@ Three patterns find the usual forms. A linear-chain conditional random field fin
 learns from what the patterns found how secrets look and what stands beside them, and tags the
 pieces of a text as begin of a secret, inside one, or outside.
 
-Only pieces of eight or more characters with a digit may be part of a secret; all others have
-the tag outside. That cuts the chain: the best tags of the pieces between two others don't
-depend on the rest of the text, so Viterbi's algorithm runs on each such stretch alone and still
-finds the best tags of the whole text.
+Pieces of eight or more characters with a digit may be part of a secret, and so may all pieces,
+short ones and plain words too, that begin soon after a word like "password", an equals sign or
+a colon, as in addresses with a password. All others look like any word of prose and have the tag
+outside. That cuts the chain: the best tags of the pieces between two others don't depend on the
+rest of the text, so Viterbi's algorithm runs on each such stretch alone and still finds the best
+tags of the whole text.
 """
 
 from __future__ import annotations
@@ -29,11 +31,18 @@ _VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _PIECE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*")
-_KEYWORD = re.compile(r"(pass|pwd|secret|token|key|auth|credential|bearer)\w*\W*\Z", re.ASCII | re.IGNORECASE)
+_ANY_PIECE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+")
+_NAMES = ("pass", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
+_KEYWORD = re.compile(rf"({'|'.join(_NAMES)})\w*\W*\Z", re.ASCII | re.IGNORECASE)
+_NAME = re.compile("|".join(_NAMES), re.ASCII | re.IGNORECASE)
+_SIGN = re.compile("[=:]")
+_ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
 _WORD = re.compile(r"\w", re.ASCII)
 _BEGIN, _INSIDE, _OUTSIDE = 0, 1, 2
 _LENGTHS = (8, 12, 16, 20, 24, 32, 40, 64)
-N_FEATURES = 32
+#: How many characters before a piece are looked at.
+_BEFORE = 24
+N_FEATURES = 34
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -46,16 +55,30 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _pieces(text: str) -> list[tuple[int, int]]:
+    """Spans of the pieces that may be secrets, ascending."""
+    found = {m.span() for m in _PIECE.finditer(text) if m.end() - m.start() >= 8}
+    signs = [m.end() for m in _SIGN.finditer(text)]
+    small = text.lower()
+    if any(name in small for name in _NAMES):
+        signs = sorted(signs + [m.end() for m in _NAME.finditer(text)])
+    done = 0
+    for sign in signs:
+        for m in _ANY_PIECE.finditer(text, max(sign, done), sign + _BEFORE):
+            # The search ends soon after the sign, the piece may be longer.
+            done = _ANY_PIECE.match(text, m.start()).end()
+            found.add((m.start(), done))
+    return sorted(found)
+
+
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     """Spans of the pieces that may be secrets, in lists of those with no other word between."""
     own: list[tuple[int, int]] = []
-    for m in _PIECE.finditer(text):
-        if m.end() - m.start() < 8:
-            continue
-        if own and _WORD.search(text, own[-1][1], m.start()):
+    for piece in _pieces(text):
+        if own and _WORD.search(text, own[-1][1], piece[0]):
             yield own
             own = []
-        own.append(m.span())
+        own.append(piece)
     if own:
         yield own
 
@@ -66,7 +89,7 @@ def features(text: str, spans: list[tuple[int, int]], signs: bool) -> np.ndarray
     ``signs`` tells whether the file has assignments, as source code and settings have."""
     rows = np.zeros((len(spans), N_FEATURES), np.float32)
     for row, (a, b) in zip(rows, spans, strict=True):
-        piece, before, after = text[a:b], text[max(0, a - 24):a], text[b:b + 1]
+        piece, before, after = text[a:b], text[max(0, a - _BEFORE):a], text[b:b + 1]
         digits = sum(map(piece.count, "0123456789"))
         lower, upper = any(map(str.islower, piece)), any(map(str.isupper, piece))
         turns = sum(x.isdigit() != y.isdigit() for x, y in zip(piece, piece[1:], strict=False))
@@ -88,6 +111,8 @@ def features(text: str, spans: list[tuple[int, int]], signs: bool) -> np.ndarray
         row[29] = before[-1:] in ("", "\n")
         row[30] = signs
         row[31] = len(spans) > 1
+        row[32] = bool(_NAME.search(before))
+        row[33] = before[-1:] == ":" and after == "@"
     return rows
 
 
@@ -172,7 +197,8 @@ def fit_chain(chains: list[np.ndarray], tags: list[np.ndarray], steps: int = 150
 
 
 def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int = 20_000, chain_pieces: int = 16) -> SecretTagger:
-    """Learn how secrets look from those that the patterns find in a sample.
+    """Learn how secrets look from those that the patterns find in a sample, and from passwords in
+    addresses (``://name:password@host``).
 
     About ``sample_docs`` documents are read, chosen by a hash of id and text; at most
     ``sample_chains`` stretches of them reach the driver, cut after ``chain_pieces`` pieces. These
@@ -188,6 +214,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int =
                 for kind, a, b in pattern_spans(text):
                     value = _VALUE.search(text, _ASSIGN.match(text, a).start(2)) if kind == "assign" else None
                     known.append((value.start() if value else a, b))
+                known += [m.span(1) for m in _ADDRESS.finditer(text)]
                 for pieces in stretches(text):
                     pieces, tags, before = pieces[:chain_pieces], [], None
                     for a, b in pieces:

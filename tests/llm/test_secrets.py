@@ -79,3 +79,18 @@ def test_more_is_found_and_patterns_stay(spark, tagger):
 def test_nothing_to_learn_from(spark):
     assert fit_tagger(corpus(spark, [])).spans("password=abcdefgh12345678") == []
     assert fit_tagger(corpus(spark, [(1, None), (2, "words")])).spans("abcdefgh12345678") == []
+
+
+def test_secrets_of_letters_only(spark):
+    draw, rows = random.Random(4), []
+    for i in range(900):
+        name = "".join(draw.choice(["Correct", "Horse", "Battery", "Staple", "River", "Stone", "Cloud"]) for _ in range(3))
+        extra = [f"password={name}", f"secret: {name}", f"see https://me:{name}@home.org/", "see https://home.org/start",
+                 "note: nothing else was said", "the token was lost"][i % 6]
+        rows.append((i, f"{prose(20, i)} {extra} {prose(20, i + 1)}"))
+    tagger = fit_tagger(corpus(spark, rows))
+    for text, secret in (("ana pwd: CorrectHorseBattery dun", "CorrectHorseBattery"),
+                         ("cile https://user:SwordfishRed@host efi", "SwordfishRed")):
+        assert [text[a:b] for _, a, b in tagger.spans(text)] == [secret]
+    for text in ("note: everybody went home", "international understanding", "see https://elsewhere.org/information"):
+        assert tagger.spans(text) == []
