@@ -89,7 +89,8 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sums = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.sha2(text, 256).alias("text_sha256"))
     found = exact_duplicates(docs)
-    return found.join(sums, ["doc_id", "text_hash"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return found.alias("f").join(sums.alias("s"), F.expr("f.doc_id <=> s.doc_id and f.text_hash = s.text_hash")).select(
+        "f.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

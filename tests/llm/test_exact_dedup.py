@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from rows import ODD, corpus, prose
 
 from affinity.llm.exact_dedup import exact_duplicates
+from affinity.llm.queries import equal_texts
 
 LONG = prose(400, 1)
 ROWS = ODD + [(20, LONG), (31, LONG), (25, LONG + "x"), (26, LONG[:-1]), (27, "x" + LONG), (40, "abcdabcd"), (41, "abcd"),
@@ -27,3 +28,9 @@ def test_equals_grouping_by_text(spark, settings):
 
 def test_empty_table(spark):
     assert exact_duplicates(corpus(spark, [])).count() == 0
+
+
+def test_documents_without_id_are_listed(spark, tmp_path):
+    corpus(spark, [(1, "a"), (None, "a"), (None, "b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in equal_texts(spark, str(tmp_path)).collect()}
+    assert got == {(1, 1, 2, True), (None, 1, 2, False), (None, None, 1, True)}
