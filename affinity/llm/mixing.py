@@ -77,7 +77,8 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     """
     # Follows the order of the keys and spreads them evenly for a quality of 1.
     sized = sized.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
-    by_bucket = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")), "bucket-sizes")
+    by_bucket = stored(sized.groupBy("source", "bucket").agg(
+        F.sum("size").alias("bucket_size"), F.max("key").alias("bucket_key")), "bucket-sizes")
     targets = stored(source_targets(by_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")),
                                     weights, share, most_epochs)
                      .withColumn("target", F.coalesce("target", F.lit(0.0)))
@@ -86,15 +87,16 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     # Only the bucket in which the rest runs out has to be sorted.
-    last = stored(by_bucket.withColumn("words_before", F.coalesce(F.sum("bucket_size").over(before), F.lit(0))).alias("b")
+    last = stored(by_bucket.withColumn("words_before", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
+                  .withColumn("key_before", F.max("bucket_key").over(before)).alias("b")
                   .join(targets.alias("t"), F.expr("b.source <=> t.source")).withColumn("rest", rest)
                   .where("words_before < rest and words_before + bucket_size >= rest")
-                  .select("b.source", "bucket", "words_before", "rest"), "last-buckets")
+                  .select("b.source", "bucket", "words_before", "key_before", "rest"), "last-buckets")
     order = Window.partitionBy("s.source").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keys = (sized.where("size > 0").alias("s").join(last.alias("l"), F.expr("s.source <=> l.source and s.bucket = l.bucket"))
             .withColumn("middle", F.col("words_before") + F.sum("size").over(order) - F.col("size") / 2)
-            .groupBy("s.source").agg(F.coalesce(F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))), F.min(
-                -F.log(1 - F.col("l.bucket") / buckets))).alias("last_key")))
+            .groupBy("s.source").agg(F.coalesce(F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))),
+                                                      F.max("key_before")).alias("last_key")))
     return stored(targets.alias("t").join(keys.alias("k"), F.expr("t.source <=> k.source"), "left").select(
         "t.source", "source_size", "target", "whole", "last_key"), "source-plan")
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import ODD, corpus, prose
 
-from affinity.llm.mixing import mixed
+from affinity.llm.mixing import letter_share, mixed
 
 
 def slow_targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
@@ -57,3 +57,9 @@ def test_better_documents_are_preferred(spark):
 def test_empty_table_and_no_words(spark):
     assert mixed(corpus(spark, [])).count() == 0
     assert {r["taken"] for r in mixed(corpus(spark, [(1, None), (2, "")])).collect()} == {0}
+
+
+def test_a_long_text_of_digits_leaves_the_prose(spark):
+    rows = corpus(spark, [(i, "some plain words", None, "s") for i in range(100)] + [(100, "1234567 " * 10_000, None, "s")])
+    got = mixed(rows, F.pow(letter_share(F.col("text")), 4), weights=(1.0,), share=0.5, most_epochs=1.0).collect()
+    assert {r["doc_id"]: r["epochs"] for r in got} == {i: int(i < 100) for i in range(101)}
