@@ -8,6 +8,8 @@ PageRanks over the graph of hosts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,13 @@ def host_links(pages: DataFrame) -> DataFrame:
         "source", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after so many rounds of two personalised PageRanks.
+def spread(seeds: DataFrame, links: DataFrame, rounds: int | None = None, damping: float = 0.85,
+           tolerance: float = 1e-3) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` of two personalised PageRanks.
+
+    Without ``rounds`` they spread until no score of any host changes by more than the part
+    ``tolerance`` of itself. A host that is reached for the first time changes by all of its score,
+    so every host that links lead to is reached, however far it is from the seeds.
 
     ``seeds`` has a host's first ``trust`` and ``distrust``. In each round a host passes on the part
     ``damping`` of its scores, trust along ``links`` and distrust against them; the rest comes from
@@ -69,17 +76,22 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int = 8, damping: float =
                                 F.lit(0.0).alias("trust_share"), (F.col("share") / F.col("all")).alias("distrust_share"))
     edges = stored(along.unionByName(against), "score-links")
     base = seeds.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-    scores = seeds
-    for _ in range(rounds):
+    scores, kinds = seeds, ("trust", "distrust")
+    for _ in count() if rounds is None else range(rounds):
         moved = edges.join(scores, edges["source"] == scores["host"]).select(
             F.col("target").alias("host"), *[(damping * F.col(c) * F.col(f"{c}_share")).alias(c)
                                              for c in ("trust", "distrust")])
-        scores = stored(moved.unionByName(base).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "host-scores")
+        last = scores.select("host", *[F.col(c).alias(f"last_{c}") for c in kinds])
+        found = stored(moved.unionByName(base).unionByName(last, allowMissingColumns=True).groupBy("host").agg(
+            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in (*kinds, "last_trust", "last_distrust")]), "host-scores")
+        scores = found.select("host", *kinds)
+        moves = [F.abs(F.col(c) - F.col(f"last_{c}")) > tolerance * F.col(c) + 1e-300 for c in kinds]
+        if rounds is None and found.where(moves[0] | moves[1]).isEmpty():
+            break
     return scores
 
 
-def judged_pages(pages: DataFrame, rules: DataFrame, most_distrust: float = 2.0, rounds: int = 8) -> DataFrame:
+def judged_pages(pages: DataFrame, rules: DataFrame, most_distrust: float = 2.0, rounds: int | None = None) -> DataFrame:
     """The verdict on every page.
 
     Reads ``page_id``, ``url`` and ``html`` of ``pages``; ``rules`` has ``host``, ``path`` and ``verdict``

@@ -37,6 +37,12 @@ def test_links_decide_without_a_rule(spark):
     assert [got[i][3] for i in (2, 4, 5, 6)] == ["block", "allow", "allow", "allow"]
 
 
+def test_distrust_reaches_far_hosts(spark):
+    rows = [(0, "http://h0.net/de/1", "")] + [(i, f"http://h{i}.com/", f'<a href="http://h{i - 1}.{"com" if i > 1 else "net"}/">')
+                                              for i in range(1, 13)]
+    assert {r[3] for r in judge(spark, rows).values()} == {"block"}
+
+
 def test_scores_equal_plain_loops(spark):
     rows = [(i, f"http://h{i % 7}.com/", " ".join(f'<a href="http://h{(i * k) % 7}.com/">' for k in (2, 3, 5))) for i in range(40)]
     links = host_links(pages(spark, rows))
