@@ -7,15 +7,20 @@ ids, counts and checksums, so that two runs can be compared without moving texts
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.llm.centroids import clustered
 from affinity.llm.decontamination import contamination
 from affinity.llm.exact_dedup import exact_duplicates
 from affinity.llm.language_id import fit_languages, language_of
 from affinity.llm.line_dedup import without_repeated_passages
 from affinity.llm.mixing import letter_share, mixed
+from affinity.llm.packing import packed_sequences
 from affinity.llm.secrets import KINDS, fit_tagger, secrets_in
 from affinity.llm.simhash import near_duplicate_groups
 from affinity.llm.token_counts import section_token_counts
@@ -122,3 +127,25 @@ def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens of the whole document each of its lines has. ``TOKENIZER_DIR`` names the
     folder of the vocabulary."""
     return section_token_counts(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 1,024, with a checksum of the ids
+    of each piece. ``TOKENIZER_DIR`` names the folder of the vocabulary."""
+    placed = packed_sequences(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series, width: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.frombuffer(i, f"<u{w}").astype("<u4").tobytes()) for i, w in zip(ids, width, strict=True)], dtype="int64")
+
+    return placed.select("doc_id", "start", F.col("length").cast("long").alias("length"), checksum("ids", "width").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of ``embeddings``, and how close clusters are. The centroids
+    start at vectors picked by a checksum of their id and move three times."""
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = clustered(read_table(spark, data_dir, "embeddings"), order)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
