@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,8 @@ from affinity.storage import stored
 
 #: Counted letters: a to z, and the others in six groups.
 _LETTERS = 32
+#: Marks the copy of a word that others are compared with; the rest look for words as long (0) or one letter longer (1).
+STORED = 2
 
 
 def letter_counts(words: np.ndarray) -> np.ndarray:
@@ -44,31 +48,47 @@ def _best_split(counts: np.ndarray) -> tuple[int, int] | None:
     return best and best[1:]
 
 
-def _reaching(counts: np.ndarray, longer: bool, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Those of ``rows`` that an edit can take into the box. A replaced letter gives one more of a letter and one less
-    of another; if the other words are ``longer``, there is only one more."""
-    own = counts[rows]
-    missing, extra = np.maximum(low - own, 0).sum(1), np.maximum(own - high, 0).sum(1)
-    return rows[(missing <= 1) & (extra <= (0 if longer else 1))]
+@dataclass
+class Search:
+    """Words on their way down a tree: those that an edit can still take into the box of a node.
 
+    ``missing`` and ``extra`` tell how many letters each word has to gain and to lose for that. A replaced letter
+    allows one of both; if the words looked for are ``longer``, one letter is gained and none lost.
+    """
 
-def _descend(node, counts: np.ndarray, longer: bool, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    counts: np.ndarray
+    longer: bool
+    rows: np.ndarray
+    missing: np.ndarray
+    extra: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def at_root(cls, counts: np.ndarray, longer: bool) -> Search:
+        none = np.zeros(len(counts), np.int64)
+        return cls(counts, longer, np.arange(len(counts)), none, none, np.zeros(_LETTERS, np.int64), np.full(_LETTERS, 1 << 40))
+
+    def below(self, letter: int, most: int) -> tuple[Search, Search]:
+        """The words that reach the left side of a split, and those that reach the right side."""
+        own, low, high = self.counts[self.rows, letter], self.low[letter], self.high[letter]
+        extra = self.extra + np.maximum(own - most, 0) - np.maximum(own - high, 0)
+        missing = self.missing + np.maximum(most + 1 - own, 0) - np.maximum(low - own, 0)
+        left, right = extra <= (not self.longer), missing <= 1
+        lower, upper = self.high.copy(), self.low.copy()
+        lower[letter], upper[letter] = most, most + 1
+        return (Search(self.counts, self.longer, self.rows[left], self.missing[left], extra[left], self.low, lower),
+                Search(self.counts, self.longer, self.rows[right], missing[right], self.extra[right], upper, self.high))
+
+
+def _descend(node, search: Search) -> Iterator[tuple[int, np.ndarray]]:
     """The leaves below ``node`` with the rows that an edit can take there."""
-    rows = _reaching(counts, longer, rows, low, high)
-    if not len(rows):
-        return
-    if isinstance(node, int):
-        yield node, rows
-        return
-    letter, most, left, right = node
-    below, above = high.copy(), low.copy()
-    below[letter], above[letter] = most, most + 1
-    yield from _descend(left, counts, longer, rows, low, below)
-    yield from _descend(right, counts, longer, rows, above, high)
-
-
-def _whole_box() -> tuple[np.ndarray, np.ndarray]:
-    return np.zeros(_LETTERS, np.int64), np.full(_LETTERS, 1 << 40)
+    if len(search.rows) and isinstance(node, int):
+        yield node, search.rows
+    elif len(search.rows):
+        letter, most, *sides = node
+        for side, part in zip(sides, search.below(letter, most), strict=True):
+            yield from _descend(side, part)
 
 
 def grow_tree(counts: np.ndarray, leaf_size: float, numbers: Iterator[int]):
@@ -96,38 +116,40 @@ def one_edit_apart(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     return last <= first
 
 
-def near_pairs(words: np.ndarray, others: np.ndarray, small: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def _packed(counts: np.ndarray) -> np.ndarray:
+    """Letter counts up to two in one number: words whose counts differ by two have at most two different bits."""
+    bits = np.arange(_LETTERS, dtype=np.uint64)
+    return ((counts >= 1) @ (np.uint64(1) << bits)) | ((counts >= 2) @ (np.uint64(1) << (bits + np.uint64(32))))
+
+
+def near_pairs(words: np.ndarray, others: np.ndarray, small: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs that :func:`one_edit_apart` accepts, found in a k-d tree over ``others``."""
     counts, own = letter_counts(others), letter_counts(words)
-    longer = len(others[0]) > len(words[0])
-    found_a, found_b = [], []
+    packed, own_packed = _packed(counts), _packed(own)
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
-    def search(rows: np.ndarray, members: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        rows = _reaching(own, longer, rows, low, high)
-        if not len(rows) or not len(members):
+    def look(search: Search, members: np.ndarray) -> None:
+        if not len(search.rows) or not len(members):
             return
         split = _best_split(counts[members]) if len(members) > small else None
-        if split is None:
-            # Words with equal letter counts can't be parted; they are taken in blocks.
-            for at in range(0, len(rows), max(1, 200_000 // len(members))):
-                some = rows[at:at + max(1, 200_000 // len(members))]
-                a, b = np.repeat(some, len(members)), np.tile(members, len(some))
-                close = np.abs(own[a] - counts[b]).sum(1) <= 2
-                a, b = a[close], b[close]
-                right = one_edit_apart(words[a], others[b]) if len(a) else close[:0]
-                found_a.append(a[right])
-                found_b.append(b[right])
+        if split:
+            left = counts[members, split[0]] <= split[1]
+            for part, side in zip(search.below(*split), (members[left], members[~left]), strict=True):
+                look(part, side)
             return
-        letter, most = split
-        left = counts[members, letter] <= most
-        below, above = high.copy(), low.copy()
-        below[letter], above[letter] = most, most + 1
-        search(rows, members[left], low, below)
-        search(rows, members[~left], above, high)
+        # Words with equal letter counts can't be parted; they are taken in blocks.
+        step = max(1, 100_000 // len(members))
+        for at in range(0, len(search.rows), step):
+            rows = search.rows[at:at + step]
+            a, b = np.nonzero(np.bitwise_count(own_packed[rows][:, None] ^ packed[members]) <= 2)
+            found_a.append(rows[a])
+            found_b.append(members[b])
 
-    search(np.arange(len(words)), np.arange(len(others)), *_whole_box())
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *found_a]), np.concatenate([none, *found_b])
+    look(Search.at_root(own, len(others[0]) > len(words[0])), np.arange(len(others)))
+    a, b = np.concatenate(found_a), np.concatenate(found_b)
+    right = [one_edit_apart(words[a[at:at + 100_000]], others[b[at:at + 100_000]]) for at in range(0, len(a), 100_000)]
+    right = np.concatenate([np.zeros(0, bool), *right])
+    return a[right], b[right]
 
 
 def word_counts(docs: DataFrame, least_length: int = 7, remembered: int = 200_000) -> DataFrame:
@@ -151,7 +173,7 @@ def word_counts(docs: DataFrame, least_length: int = 7, remembered: int = 200_00
         count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def near_words(words: DataFrame, leaf_size: int = 5_000, sampled: int = 200_000) -> DataFrame:
+def near_words(words: DataFrame, leaf_size: int = 20_000, sampled: int = 200_000) -> DataFrame:
     """All pairs of ``words`` (distinct, in column ``word``, with ``n``) that differ by one inserted, deleted or replaced
     letter, each in both orders: ``word``, ``near`` and ``near_n``.
 
@@ -167,21 +189,28 @@ def near_words(words: DataFrame, leaf_size: int = 5_000, sampled: int = 200_000)
     trees = {length: grow_tree(letter_counts(np.array(own)), leaf_size * share, numbers) for length, own in by_length.items()}
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lengths = batch["word"].str.len()
-            for length, own in batch.groupby(lengths):
-                counts, rows = letter_counts(own["word"].to_numpy()), np.arange(len(own))
-                for longer in (0, 1):
-                    # Lengths that the sample lacks have one leaf.
-                    tree = trees.get(length + longer, -length - longer)
-                    for leaf, some in _descend(tree, counts, bool(longer), rows, *_whole_box()):
-                        yield own.iloc[some].assign(leaf=leaf, role=longer)
-                own_tree = trees.get(length, -length)
-                for leaf, some in _home(own_tree, counts, rows):
-                    yield own.iloc[some].assign(leaf=leaf, role=2)
+        held = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= 100_000):
+                yield from leaves(pd.concat(held))
+                held = []
+
+    def leaves(words: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for length, own in words.groupby(words["word"].str.len()):
+            counts = letter_counts(own["word"].to_numpy())
+            # Lengths that the sample lacks have one leaf.
+            found = [(leaf, rows, STORED) for leaf, rows in _home(trees.get(length, -length), counts, np.arange(len(own)))]
+            for longer in (0, 1):
+                tree = trees.get(length + longer, -length - longer)
+                found += [(leaf, rows, longer) for leaf, rows in _descend(tree, Search.at_root(counts, bool(longer)))]
+            sizes = [len(rows) for _, rows, _ in found]
+            yield own.iloc[np.concatenate([rows for _, rows, _ in found])].assign(
+                leaf=np.repeat([leaf for leaf, _, _ in found], sizes), role=np.repeat([role for _, _, role in found], sizes))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        members, out = group[group["role"] == 2], []
+        members, out = group[group["role"] == STORED], []
         for longer in (0, 1):
             asked = group[group["role"] == longer]
             if len(asked) and len(members):
