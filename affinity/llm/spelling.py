@@ -33,7 +33,7 @@ def letter_counts(words: np.ndarray) -> np.ndarray:
     points = words.astype(str).view(np.uint32).reshape(len(words), -1)
     letter = np.where((points >= 97) & (points < 123), points - 97, 26 + points % 6).astype(np.int64)
     row = np.arange(len(words))[:, None] * _LETTERS
-    return np.bincount((row + letter)[points > 0], minlength=len(words) * _LETTERS).reshape(-1, _LETTERS)
+    return np.bincount((row + letter)[points > 0], minlength=len(words) * _LETTERS).astype(np.int32).reshape(-1, _LETTERS)
 
 
 def _best_split(counts: np.ndarray) -> tuple[int, int] | None:
@@ -152,7 +152,7 @@ def near_pairs(words: np.ndarray, others: np.ndarray, small: int = 200) -> tuple
     return a[right], b[right]
 
 
-def word_counts(docs: DataFrame, least_length: int = 7, remembered: int = 200_000) -> DataFrame:
+def word_counts(docs: DataFrame, least_length: int = 7, remembered: int = 100_000) -> DataFrame:
     """How often each word of ``least_length`` letters or more occurs in column ``text``: ``word``, ``n``.
 
     A word is a whole run of letters A to Z and of U+00C0 to U+00FF; only A to Z are lower-cased. Null texts have no
@@ -173,7 +173,7 @@ def word_counts(docs: DataFrame, least_length: int = 7, remembered: int = 200_00
         count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def near_words(words: DataFrame, leaf_size: int = 20_000, sampled: int = 200_000) -> DataFrame:
+def near_words(words: DataFrame, leaf_size: int = 10_000, sampled: int = 200_000) -> DataFrame:
     """All pairs of ``words`` (distinct, in column ``word``, with ``n``) that differ by one inserted, deleted or replaced
     letter, each in both orders: ``word``, ``near`` and ``near_n``.
 
@@ -193,7 +193,7 @@ def near_words(words: DataFrame, leaf_size: int = 20_000, sampled: int = 200_000
         for batch in chain(batches, [None]):
             if batch is not None:
                 held.append(batch)
-            if held and (batch is None or sum(map(len, held)) >= 100_000):
+            if held and (batch is None or sum(map(len, held)) >= 40_000):
                 yield from leaves(pd.concat(held))
                 held = []
 
