@@ -11,50 +11,53 @@ pieces of that length. Pieces left over by rounding are packed greedily, and the
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.llm.token_counts import SPLIT
 from affinity.storage import stored
 
-#: A single space between two characters that aren't white space always begins a new token.
-_BORDER = re.compile(r"(?<=\S)(?= \S)")
 
-
-class UnitEncoder(dict):
-    """Encodes whole texts with a byte-level ``tokenizers`` vocabulary whose tokens never reach over a
-    space into the word before it. Words seen lately, each with the space before it, needn't be encoded
-    again."""
+class PieceEncoder(dict):
+    """Encodes whole texts with a byte-level ``tokenizers`` vocabulary that parts texts by ``SPLIT`` before it
+    merges bytes. Parts seen lately needn't be encoded again."""
 
     def __init__(self, path: str, remembered: int = 500_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._merge = self._tokenizer.model.tokenize
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._parts = regex.compile(SPLIT)
         self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._remembered = remembered
 
-    def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(unit, add_special_tokens=False).ids, self.kind).tobytes()
+    def __missing__(self, part: str) -> bytes:
+        ids = np.array([token.id for token in self._merge(self._as_bytes(part)[0][0])], self.kind).tobytes()
         if len(self) >= self._remembered:
             self.clear()
-        if len(unit) < 100:
-            self[unit] = ids
+        if len(part) < 100:
+            self[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of type ``kind``."""
-        return b"".join(map(self.__getitem__, _BORDER.split(text)))
+        if any(token in text for token in self._special):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        return b"".join(map(self.__getitem__, self._parts.findall(text)))
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> UnitEncoder:
-    return UnitEncoder(path)
+def _encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(path)
 
 
 def filling_combinations(lengths: np.ndarray, window: int) -> np.ndarray:

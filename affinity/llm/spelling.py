@@ -177,15 +177,15 @@ def near_words(words: DataFrame, leaf_size: int = 10_000, sampled: int = 200_000
     """All pairs of ``words`` (distinct, in column ``word``, with ``n``) that differ by one inserted, deleted or replaced
     letter, each in both orders: ``word``, ``near`` and ``near_n``.
 
-    The upper parts of the trees are drawn up on the driver from ``sampled`` words at most, so that leaves hold
+    The upper parts of the trees are drawn up on the driver from about ``sampled`` words at most, so that leaves hold
     about ``leaf_size`` words; the sample decides only where words go, not which are compared.
     """
     n_words = words.count()
     by_length = defaultdict(list)
-    for r in words.orderBy(F.xxhash64("word")).limit(sampled).select("word").collect():
+    share = min(1.0, sampled / max(1, n_words))
+    for r in words.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))).select("word").collect():
         by_length[len(r["word"])].append(r["word"])
     numbers = iter(range(1 << 40))
-    share = min(1.0, sampled / max(1, n_words))
     trees = {length: grow_tree(letter_counts(np.array(own)), leaf_size * share, numbers) for length, own in by_length.items()}
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

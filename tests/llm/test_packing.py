@@ -5,14 +5,14 @@ import pytest
 from rows import ODD, corpus, prose
 from tokenizers import Tokenizer
 
-from affinity.llm.packing import UnitEncoder, filling_combinations, non_negative_least_squares, packed_sequences
+from affinity.llm.packing import PieceEncoder, filling_combinations, non_negative_least_squares, packed_sequences
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR has no vocabulary")
 
 
-def test_units_give_the_ids_of_whole_texts():
-    tokenizer, encoder = Tokenizer.from_file(VOCABULARY), UnitEncoder(VOCABULARY, remembered=20)
+def test_parts_give_the_ids_of_whole_texts():
+    tokenizer, encoder = Tokenizer.from_file(VOCABULARY), PieceEncoder(VOCABULARY, remembered=20)
     texts = [t for _, t in ODD if t] + ["a  b \n c\t d  e  f", " lead and trail ", "don't  we'll 12 3 ...  !", "x <|endoftext|> y<|endoftext|>z",
                                         "a \x1c b\x85 c", " " * 5000, "日本 語 é ́x"]
     for text in texts:
