@@ -17,8 +17,9 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.storage import stored
@@ -136,17 +137,27 @@ def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 
 def _equal_runs(docs: DataFrame, runs: DataFrame, content: list[str]) -> DataFrame:
-    """The ``content`` of those ``runs`` that are equal byte by byte wherever it is the same."""
-    wanted = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "n_lines", *content)).alias("runs"))
+    """The ``content`` of those ``runs`` that are equal byte by byte wherever it is the same.
 
-    def texts(lines: Column) -> Column:
-        return F.transform("runs", lambda r: F.struct(*[r[c].alias(c) for c in content], F.array_join(
-            F.slice(lines, r["at"] + 1, r["n_lines"]), "\n").alias("run")))
+    Runs overlap, so together they are many times as long as the text; they leave the task a few megabytes
+    at a time."""
+    wanted = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "n_lines", *content)).alias("runs"))
 
-    # The lines are an argument, so that a text is split once and not for each of its runs.
-    found = F.flatten(F.transform(F.array(F.split("text", "\n", -1)), texts))
-    return _with_lists(docs, wanted, "inner").select(F.explode(found).alias("r")).select("r.*").distinct().groupBy(
-        *content).count().where("count = 1").select(*content)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, own in zip(batch.column("text"), batch.column("runs"), strict=True):
+                data, own = text.as_py().encode("utf-8", "replace"), pa.RecordBatch.from_struct_array(own.values)
+                breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
+                starts, ends = np.append(0, breaks + 1), np.append(breaks, len(data))
+                first = own.column("at").to_numpy()
+                begin, end = starts[first], ends[first + own.column("n_lines").to_numpy() - 1]
+                for at in range(0, len(own), 10_000):
+                    run = pa.array([data[i:j] for i, j in zip(begin[at:at + 10_000].tolist(), end[at:at + 10_000].tolist())], pa.binary())
+                    part = own.slice(at, 10_000)
+                    yield pa.RecordBatch.from_arrays([*[part.column(c) for c in content], run], names=[*content, "run"])
+
+    return _with_lists(docs, wanted, "inner").select("text", "runs").mapInArrow(
+        texts, "digest long, check long, length int, run binary").distinct().groupBy(*content).count().where("count = 1").select(*content)
 
 
 def without_repeated_passages(docs: DataFrame, **settings) -> DataFrame:

@@ -13,12 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the public 50,000-token vocabularies part a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = regex.compile(r"\s{10000,}")
+
 
 @functools.lru_cache(maxsize=2)
 def load_vocabulary(path: str, split: str = SPLIT):
@@ -32,10 +35,21 @@ def load_vocabulary(path: str, split: str = SPLIT):
     return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def token_ids(text: str, encoding) -> list[int]:
+    """The ids of a whole text. The library can't part very long white space by the pattern, so that is done
+    here: a run is one part, less its last character if more text follows, which belongs to that text."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_spans(text: str, encoding, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first character of each token and the one after its last. Tokens that share the bytes of
     one character all have that character."""
-    ids = np.asarray(encoding.encode_ordinary(text), np.int64)
+    ids = np.asarray(token_ids(text, encoding), np.int64)
     ends = np.cumsum(lengths[ids])
     starts = ends - lengths[ids]
     if text.isascii():

@@ -66,3 +66,10 @@ def test_a_passage_that_overlaps_itself_stays_once(spark):
     line = prose(10, 1)
     got = without_repeated_passages(corpus(spark, [(1, "\n".join([line] * 40))]), mean_lines=1 << 31).collect()
     assert [r["text"].split("\n") for r in got] == [[line] * 5]
+
+
+def test_equal_lists_of_very_many_lines(spark):
+    # Two equal made-up word lists, one word a line.
+    text = "\n".join(f"w{i:06d}" for i in range(100_000))
+    got = without_repeated_passages(corpus(spark, [(1, text), (2, text)])).select("doc_id", "n_lines", "n_removed").orderBy("doc_id").collect()
+    assert [r["n_lines"] for r in got] == [100_000] * 2 and got[1]["n_removed"] == 100_000

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import ODD, corpus, prose
 
-from affinity.llm.token_counts import load_vocabulary, section_token_counts, token_spans, tokens_by_section
+from affinity.llm.token_counts import load_vocabulary, section_token_counts, token_ids, token_spans, tokens_by_section
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 pytestmark = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR has no vocabulary")
@@ -37,3 +37,13 @@ def test_sections_add_up(spark):
     assert [tuple(r)[1:] for r in got.where("doc_id = 20").orderBy("section").collect()] == [
         (0, 0, 2, 2), (1, 2, 6, 3), (2, 6, 6, 0)]
     assert section_token_counts(corpus(spark, []), VOCABULARY).count() == 0
+
+
+def test_very_long_white_space(spark):
+    encoding, _ = load_vocabulary(VOCABULARY)
+    for space in (" " * 10_001, "\n" * 10_003, " \t" * 6000 + "\n"):
+        for text in (space, "a" + space, space + "b", f"one{space}two {space}. {space}"):
+            assert token_ids(text, encoding) == encoding.encode_ordinary(text)
+    text = "a" + " " * 5_000_000 + "b"
+    got = section_token_counts(corpus(spark, [(1, text)]), VOCABULARY).first()
+    assert got["end"] == len(text) and got["n_tokens"] == 5_000_001
