@@ -22,8 +22,10 @@ from affinity.operators.grouped import grouped_rules
 from affinity.operators.pairs import pair_lift
 from affinity.operators.profiling import late_row_report as _late_rows
 from affinity.operators.profiling import profile_table
+from affinity.operators.redundancy import shortest_rules
+from affinity.operators.sequences import discoveries, frequent_paths
 from affinity.plans.staged_run import AffinityRun
-from affinity.plans.store import StageStore, input_identity, run_root
+from affinity.plans.store import StageStore, input_identity, publish, run_root
 from affinity.sources.tables import read_table
 
 USER, ITEM = "hash_watcher_id", "category_name"
@@ -202,6 +204,13 @@ def leave_last_out(spark, data_dir):
     return affinity_run(spark, data_dir).held_out
 
 
+def category_discovery_paths(spark, data_dir, min_support: float = 0.001, min_watchers: int = 30):
+    """The orders in which watchers discover categories, of any length, with how many follow each."""
+    baskets = affinity_run(spark, data_dir).baskets
+    n = baskets.count()
+    return frequent_paths(discoveries(_valid(spark, data_dir), baskets), n, max(min_watchers, M.min_count(min_support, n)))
+
+
 def catalog_category_baskets(spark, data_dir):
     """Baskets of the catalogue category of each watched video, for valid watchers."""
     log = watch_log(spark, data_dir)
@@ -231,6 +240,11 @@ def fallback_attempts(spark, data_dir):
     return affinity_run(spark, data_dir).attempts_report
 
 
+def rules_without_redundancy(spark, data_dir):
+    """The raw rules less those whose recommendation a shorter rule makes as well."""
+    return shortest_rules(affinity_run(spark, data_dir).raw_rules.drop("attempt"))
+
+
 def quality_rules(spark, data_dir):
     return affinity_run(spark, data_dir).quality_rules
 
@@ -348,12 +362,20 @@ def per_watcher_top_recommendations(spark, data_dir):
 
 
 def recommendation_serving_table(spark, data_dir):
-    """Recommendations of the raw rules for every kept basket, written as a table."""
+    """Recommendations of the raw rules for every kept basket, published in place of the previous ones."""
     run = affinity_run(spark, data_dir)
-    return run.store.table("serving", lambda: run.predictions(
+    return publish(spark, "recommendations", run.predictions(
         run.raw_rules, run.used["n_rules"], run.baskets, "items", "recommendations").select(USER, "items", "recommendations"))
 
 
+def videos_to_watch_next(spark, data_dir):
+    """For each watcher's recommended categories the five most watched videos that it hasn't seen, published as
+    the list that a home page shows."""
+    from affinity.plans.home_page import videos_to_watch
+    return publish(spark, "videos-to-watch-next", videos_to_watch(
+        per_watcher_top_recommendations(spark, data_dir), watch_log(spark, data_dir), read_table(spark, data_dir, "videos")))
+
+
 def rule_model_save_and_reuse(spark, data_dir):
     from affinity.plans.serving import load_rule_model, save_rule_model, score_with_model
     run = affinity_run(spark, data_dir)
@@ -362,6 +384,13 @@ def rule_model_save_and_reuse(spark, data_dir):
     return score_with_model(model, run.baskets, "items", "recommendations").select(USER, "items", "recommendations")
 
 
+def time_split_backtest(spark, data_dir, split_at: str = "2026-05-14 00:00:00"):
+    """How well rules from before ``split_at`` foretell the categories that watchers turn to afterwards, beside
+    recommending the most popular ones."""
+    from affinity.plans.backtest import time_split_backtest as run
+    return run(spark, watch_log(spark, data_dir), split_at)
+
+
 # ---- whole runs ---------------------------------------------------------------------
 def watch_log_affinity_run(spark, data_dir):
     return affinity_run(spark, data_dir).run()

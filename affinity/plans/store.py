@@ -119,3 +119,17 @@ class StageStore:
         meta = build()
         self.commit(stage, None, meta)
         return meta
+
+
+def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the published table ``name``.
+
+    It has a fixed place under the shared folder, whatever produced it. The new version counts from the moment
+    it is committed; until then readers get the previous one, and a failed write changes nothing.
+    """
+    return StageStore(spark, f"{shared_folder(spark)}/published/{name}").write("table", df)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of the published table ``name``."""
+    return StageStore(spark, f"{shared_folder(spark)}/published/{name}").read("table")
