@@ -17,7 +17,8 @@ class AffinityConfig:
 
     Boundaries: a category is kept with ``>= min_users`` watchers, a watcher is an
     outlier with ``> cutoff`` categories, a category is dominant with a share
-    ``> max_share``, a basket is kept with ``>= min_items`` categories, a rule is a
+    ``> max_share`` (of all baskets; its watchers are counted among those baskets, or with
+    ``dominant_by="all_watchers"`` before outliers are dropped), a basket is kept with ``>= min_items`` categories, a rule is a
     quality rule with ``lift >= min_lift`` and ``support_count >= min_count``.
     """
 
@@ -31,6 +32,7 @@ class AffinityConfig:
     quantile: float = 0.99
     relative_error: float = 0.0
     max_share: float = 0.70
+    dominant_by: str = "baskets"
     min_items: int = 2
     train_fraction: float = 0.8
     seed: int = 42
@@ -55,6 +57,8 @@ class AffinityConfig:
             raise ValueError("train_fraction must be in (0, 1)")
         if self.split_method not in ("hash", "random"):
             raise ValueError("split_method is 'hash' or 'random'")
+        if self.dominant_by not in ("baskets", "all_watchers"):
+            raise ValueError("dominant_by is 'baskets' or 'all_watchers'")
         if self.min_items < 1 or self.min_length < 0 or self.min_users < 1:
             raise ValueError("min_items, min_users must be positive and min_length non-negative")
 
@@ -63,7 +67,7 @@ class AffinityConfig:
         parts = [
             self.user_col, self.item_col, "|".join(self.placeholders), self.pattern,
             self.min_length, self.fill_value, self.min_users, self.quantile, self.relative_error,
-            self.max_share, self.min_items, self.train_fraction, self.seed, self.split_method,
+            self.max_share, self.dominant_by, self.min_items, self.train_fraction, self.seed, self.split_method,
             self.ladder, self.min_lift, self.min_count, self.k,
         ]
         return repr(parts)

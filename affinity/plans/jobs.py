@@ -19,13 +19,14 @@ from affinity.operators import mining as M
 from affinity.operators import recommend as E
 from affinity.operators import rules as R
 from affinity.operators.grouped import grouped_rules
+from affinity.operators.ordered import in_time, next_items, sessions
 from affinity.operators.pairs import pair_lift
 from affinity.operators.profiling import late_row_report as _late_rows
 from affinity.operators.profiling import profile_table
 from affinity.operators.redundancy import shortest_rules
 from affinity.operators.sequences import discoveries, frequent_paths
 from affinity.plans.staged_run import AffinityRun
-from affinity.plans.store import StageStore, input_identity, publish, run_root
+from affinity.plans.store import StageStore, input_identity, publish, run_root, table_root
 from affinity.sources.tables import read_table
 
 USER, ITEM = "hash_watcher_id", "category_name"
@@ -104,6 +105,25 @@ def late_row_report(spark, data_dir):
     return _late_rows(watch_log(spark, data_dir))
 
 
+def reach_by_platform_country_day(spark, data_dir):
+    """Estimated distinct watchers per day, platform and country and at all wider levels, from stored summaries; only
+    newly arrived rows of the log are read."""
+    from affinity.plans.reach import add_new_rows, reach
+    return reach(add_new_rows(spark, watch_log(spark, data_dir), table_root(spark, "reach", data_dir)))
+
+
+def category_watched_next(spark, data_dir):
+    """Which category watchers turn to right after each category, over the views of clean pairs."""
+    clean = affinity_run(spark, data_dir).clean_pairs
+    return next_items(_valid(spark, data_dir).join(clean, [USER, ITEM], "left_semi"))
+
+
+def viewing_sessions(spark, data_dir):
+    """Each watcher's sittings: a pause of more than 30 minutes begins a new one."""
+    views = _valid(spark, data_dir).where(in_time()).select(USER, "view_id", "watched_at", ITEM).distinct()
+    return sessions(views).select(USER, "session_start", "last_view_at", "n_views", "categories")
+
+
 # ---- cleaning ---------------------------------------------------------------------
 def category_user_counts(spark, data_dir):
     return affinity_run(spark, data_dir).category_counts
@@ -396,6 +416,15 @@ def watch_log_affinity_run(spark, data_dir):
     return affinity_run(spark, data_dir).run()
 
 
+def original_choices_affinity_run(spark, data_dir):
+    """The whole run as it was first done: an approximate activity cutoff, dominant categories by watchers counted before
+    outliers were dropped, and a random split. The summary row begins with the cutoff used."""
+    run = affinity_run(spark, data_dir, AffinityConfig(relative_error=0.01, dominant_by="all_watchers", split_method="random"))
+    run.ensure("dominant", "attempts_report")
+    summary = run.run()
+    return summary.select(F.lit(run.cutoff).cast("double").alias("cutoff"), *summary.columns)
+
+
 def affinity_run_resume(spark, data_dir):
     """The whole run; stages already committed under the run's folder are reused."""
     return affinity_run(spark, data_dir).run()
@@ -406,14 +435,14 @@ def basket_table_daily_upsert(spark, data_dir):
     """The basket table after merging every ingest day of the log, day by day."""
     from affinity.plans.incremental import daily_basket_upsert
     log = watch_log(spark, data_dir)
-    return daily_basket_upsert(spark, log, run_root(spark, "daily-baskets", input_identity(log)))
+    return daily_basket_upsert(spark, log, table_root(spark, "daily-baskets", data_dir))
 
 
 def clean_pairs_incremental_append(spark, data_dir):
     """The pair table after appending every ingest day's unseen pairs, day by day."""
     from affinity.plans.incremental import daily_pair_append
     log = watch_log(spark, data_dir)
-    return daily_pair_append(spark, log, run_root(spark, "daily-pairs", input_identity(log)))
+    return daily_pair_append(spark, log, table_root(spark, "daily-pairs", data_dir))
 
 
 # ---- further views of the same run ------------------------------------------------------

@@ -131,7 +131,7 @@ class AffinityRun:
         c = self.counts
         frac = None if not c["n_rows_raw"] else c["n_pairs_clean"] / c["n_rows_raw"]
         return self.spark.createDataFrame(
-            [(c["n_rows_raw"], c["n_categories_before"], c["n_categories_after"], self.cutoff,
+            [(c["n_rows_raw"], c["n_categories_before"], c["n_categories_after"], None if self.cutoff is None else int(self.cutoff),
               c["n_outlier_watchers"], c["n_pairs_clean"], frac)],
             "n_rows_raw bigint, n_categories_before bigint, n_categories_after bigint, cutoff bigint, "
             "n_outlier_watchers bigint, n_pairs_clean bigint, retained_fraction double")
@@ -140,7 +140,8 @@ class AffinityRun:
     @cached_property
     def dominant(self) -> DataFrame:
         def build():
-            counts = B.item_basket_counts(self.watcher_baskets, self.i)
+            counts = (self.category_counts if self.cfg.dominant_by == "all_watchers"
+                      else B.item_basket_counts(self.watcher_baskets, self.i))
             return B.dominant_items(counts, self.counts["n_baskets_all"], self.cfg.max_share, self.i)
         return self.store.table("dominant_categories", build)
 

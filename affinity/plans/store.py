@@ -40,6 +40,12 @@ def run_root(spark: SparkSession, kind: str, *parts) -> str:
     return f"{shared_folder(spark)}/{kind}-{digest}"
 
 
+def table_root(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """The folder of a table that is kept current from the log in ``data_dir``. It depends on nothing else, so new
+    files and new code go on with the same table."""
+    return f"{shared_folder(spark)}/{kind}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:20]}"
+
+
 def _size_and_time(spark: SparkSession, file: str) -> tuple[int, int]:
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from affinity.config import PLACEHOLDERS
 from affinity.functions.keys import blank_user, norm_item
 from affinity.operators.cleaning import valid_rows
+from affinity.operators.ordered import in_time, sessions
 from affinity.operators.recommend import recommend
 from affinity.plans.store import StageStore
 
@@ -140,3 +141,13 @@ def hourly_category_views_stream(stream: DataFrame, checkpoint: str, out_path: s
                       ITEM, "n_views"))
     return _start(hourly.writeStream.format("parquet").option("path", out_path).outputMode("append"),
                   checkpoint, trigger)
+
+
+def sessions_stream(stream: DataFrame, checkpoint: str, out_path: str, allowance: str = "10 days",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Finished sittings of every watcher, as ``sessions`` finds them in the stored log. One is finished, and its state
+    dropped, once no view that arrives in time can change it. A restart neither loses nor repeats any."""
+    views = (valid_rows(stream.withWatermark("watched_at", allowance)).where(in_time())
+             .dropDuplicatesWithinWatermark(["view_id"]))
+    found = sessions(views).select(USER, "session_start", "last_view_at", "n_views", "categories")
+    return _start(found.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
