@@ -8,12 +8,12 @@ how sure it is; so a few wrong bits don't change the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from affinity.storage import stored
 #: What a text without letters, or no text, gets.
 UNDETERMINED = "und"
 _FEATURES = 1 << 13
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _symbols() -> np.ndarray:

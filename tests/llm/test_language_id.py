@@ -29,6 +29,11 @@ def test_odd_texts(spark, model):
     assert corpus(spark, []).select(language_of(F.col("text"), model)).count() == 0
 
 
+def test_number_signs_are_no_letters(model):
+    assert model.predict("½ ① ² Ⅷ") == ("und", 0.0, True)
+    assert model.predict("½ é")[0] in WORDS
+
+
 def test_no_labels_no_languages(spark):
     assert fit_languages(corpus(spark, ODD)).predict("some text") == ("und", 0.0, True)
     assert fit_languages(corpus(spark, [(1, "only one", "xa")])).predict("text")[0] == "xa"
