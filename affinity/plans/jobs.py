@@ -18,6 +18,7 @@ from affinity.operators import cleaning as C
 from affinity.operators import mining as M
 from affinity.operators import recommend as E
 from affinity.operators import rules as R
+from affinity.operators.concurrent import streams_at_once
 from affinity.operators.grouped import grouped_rules
 from affinity.operators.ordered import in_time, next_items, sessions
 from affinity.operators.pairs import pair_lift
@@ -25,6 +26,8 @@ from affinity.operators.profiling import late_row_report as _late_rows
 from affinity.operators.profiling import profile_table
 from affinity.operators.redundancy import shortest_rules
 from affinity.operators.sequences import discoveries, frequent_paths
+from affinity.operators.significance import confirmed_rules
+from affinity.operators.similar import similar_sets
 from affinity.plans.staged_run import AffinityRun
 from affinity.plans.store import StageStore, input_identity, publish, run_root, table_root
 from affinity.sources.tables import read_table
@@ -124,6 +127,21 @@ def viewing_sessions(spark, data_dir):
     return sessions(views).select(USER, "session_start", "last_view_at", "n_views", "categories")
 
 
+def shared_accounts(spark, data_dir):
+    """Accounts that play several videos at the same time, so that several people may share them."""
+    seconds = F.col("watch_seconds").between(1, 86_400)
+    views = (watch_log(spark, data_dir).where(F.col(USER).isNotNull() & (norm_user(USER) != "") & seconds)
+             .select(norm_user(USER).alias(USER), "view_id", "watched_at", "watch_seconds").distinct())
+    return streams_at_once(views, USER, "watched_at", "watch_seconds")
+
+
+def similar_watchers(spark, data_dir):
+    """Pairs of watchers who saw largely the same videos: one person with two accounts, or neighbours in taste."""
+    log = watch_log(spark, data_dir).where(F.col(USER).isNotNull() & (norm_user(USER) != "") & F.col("video_id").isNotNull())
+    found = similar_sets(log.select(norm_user(USER).alias(USER), "video_id").distinct(), USER, "video_id")
+    return found.withColumnsRenamed({"a": USER, "b": "similar_watcher_id"})
+
+
 # ---- cleaning ---------------------------------------------------------------------
 def category_user_counts(spark, data_dir):
     return affinity_run(spark, data_dir).category_counts
@@ -265,6 +283,12 @@ def rules_without_redundancy(spark, data_dir):
     return shortest_rules(affinity_run(spark, data_dir).raw_rules.drop("attempt"))
 
 
+def rules_confirmed_on_test_baskets(spark, data_dir):
+    """The raw rules that also hold among the watchers of the test baskets, with few chance findings among them."""
+    run = affinity_run(spark, data_dir)
+    return confirmed_rules(run.raw_rules, run.test, run.item_freq)
+
+
 def quality_rules(spark, data_dir):
     return affinity_run(spark, data_dir).quality_rules
 
