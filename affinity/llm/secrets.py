@@ -1,12 +1,12 @@
 """Find passwords, keys and other secrets in texts.
 
 Three patterns find the usual forms. A linear-chain conditional random field finds more: it
-learns from what the patterns found how secrets look and what stands beside them, and tags the
-pieces of a text as begin of a secret, inside one, or outside.
+learns how secrets look and what stands beside them from what the patterns found and from made-up
+secrets put into real texts, and tags the pieces of a text as begin of a secret, inside one, or outside.
 
-Pieces of eight or more characters with a digit may be part of a secret, and so may all pieces,
-short ones and plain words too, that begin soon after a word like "password", an equals sign or
-a colon, as in addresses with a password. All others look like any word of prose and have the tag
+Pieces of eight or more characters with a digit may be part of a secret, and so may all pieces of
+twenty or more characters, and all pieces, short ones and plain words too, that begin soon after a
+word like "password", an equals sign or a colon, as in addresses with a password. All others look like any word of prose and have the tag
 outside. That cuts the chain: the best tags of the pieces between two others don't depend on the
 rest of the text, so Viterbi's algorithm runs on each such stretch alone and still finds the best
 tags of the whole text.
@@ -15,7 +15,8 @@ tags of the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.llm.example_secrets import with_examples
+
 #: The kinds of secrets with a fixed form, in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -31,18 +34,21 @@ _VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _PIECE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*")
+_LONG_PIECE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 _ANY_PIECE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+")
 _NAMES = ("pass", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
 _KEYWORD = re.compile(rf"({'|'.join(_NAMES)})\w*\W*\Z", re.ASCII | re.IGNORECASE)
 _NAME = re.compile("|".join(_NAMES), re.ASCII | re.IGNORECASE)
 _SIGN = re.compile("[=:]")
 _ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+_PREFIXED = re.compile(r"[A-Za-z]{2,6}[_-][A-Za-z0-9_-]*[0-9A-Z]")
+_CODE = re.compile(r"[{};]")
 _WORD = re.compile(r"\w", re.ASCII)
 _BEGIN, _INSIDE, _OUTSIDE = 0, 1, 2
 _LENGTHS = (8, 12, 16, 20, 24, 32, 40, 64)
 #: How many characters before a piece are looked at.
 _BEFORE = 24
-N_FEATURES = 34
+N_FEATURES = 49
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -58,6 +64,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 def _pieces(text: str) -> list[tuple[int, int]]:
     """Spans of the pieces that may be secrets, ascending."""
     found = {m.span() for m in _PIECE.finditer(text) if m.end() - m.start() >= 8}
+    found.update(m.span() for m in _LONG_PIECE.finditer(text))
     signs = [m.end() for m in _SIGN.finditer(text)]
     small = text.lower()
     if any(name in small for name in _NAMES):
@@ -83,11 +90,20 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         yield own
 
 
-def features(text: str, spans: list[tuple[int, int]], signs: bool) -> np.ndarray:
-    """A row of 0 and 1 for each piece: its shape, its neighbours and its file.
+def file_signs(text: str) -> tuple[bool, bool]:
+    """Whether the text has assignments, as settings have, and signs of source code."""
+    return "=" in text, bool(_CODE.search(text))
+
+
+def _kind(sign: str) -> int:
+    return 0 if sign.isdigit() else 1 if sign.islower() else 2 if sign.isupper() else 3
 
-    ``signs`` tells whether the file has assignments, as source code and settings have."""
+
+def features(text: str, spans: list[tuple[int, int]], signs: tuple[bool, bool]) -> np.ndarray:
+    """A row of 0 and 1 for each piece: its shape, its neighbours and its file, of which ``signs`` are the
+    :func:`file_signs`."""
     rows = np.zeros((len(spans), N_FEATURES), np.float32)
+    last = None
     for row, (a, b) in zip(rows, spans, strict=True):
         piece, before, after = text[a:b], text[max(0, a - _BEFORE):a], text[b:b + 1]
         digits = sum(map(piece.count, "0123456789"))
@@ -109,10 +125,23 @@ def features(text: str, spans: list[tuple[int, int]], signs: bool) -> np.ndarray
         row[27] = before[-1:] in ("@", ".") or after in ("@", ".") and text[b + 1:b + 2].isalnum()
         row[28] = "://" in before
         row[29] = before[-1:] in ("", "\n")
-        row[30] = signs
+        row[30], row[34] = signs
         row[31] = len(spans) > 1
         row[32] = bool(_NAME.search(before))
         row[33] = before[-1:] == ":" and after == "@"
+        kinds = list(map(_kind, piece))
+        # Letters and digits drawn at random change their kind often, names and numbers seldom.
+        changes = sum(x != y for x, y in zip(kinds, kinds[1:], strict=False)) / len(piece)
+        row[35 + min(5, int(changes * 10))] = 1
+        row[41] = len(set(piece)) >= 12
+        row[42] = bool(_PREFIXED.match(piece))
+        row[43] = last is not None and b - last < 2 * (b - a) and not any(map(str.isspace, text[last:a]))
+        row[44] = last is not None and text[last:a] == "."
+        row[45] = after == "." and text[b + 1:b + 2].isalnum()
+        row[46] = b - a >= 20 and changes >= 0.3
+        row[47] = row[32] and changes >= 0.3
+        row[48] = row[24] and b - a >= 8
+        last = b
     return rows
 
 
@@ -145,7 +174,7 @@ class SecretTagger:
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """``crf, start, end`` of the secrets that it tags."""
         found: list[tuple[str, int, int]] = []
-        signs = "=" in text
+        signs = file_signs(text)
         for pieces in stretches(text):
             before = _OUTSIDE
             for (a, b), tag in zip(pieces, self.tags(features(text, pieces, signs)), strict=True):
@@ -196,9 +225,40 @@ def fit_chain(chains: list[np.ndarray], tags: list[np.ndarray], steps: int = 150
     return SecretTagger(emit, move)
 
 
+def _joined(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, ascending."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for a, b in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def tagged_chains(text: str, chain_pieces: int = 16) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Features and tags of each stretch of ``text``, to learn from: known secrets are those that the patterns find,
+    passwords in addresses, and made-up ones that are put in first."""
+    text, known = with_examples(text)
+    signs = file_signs(text)
+    for kind, a, b in pattern_spans(text):
+        value = _VALUE.search(text, _ASSIGN.match(text, a).start(2)) if kind == "assign" else None
+        known.append((value.start() if value else a, b))
+    starts, ends = _joined(known + [m.span(1) for m in _ADDRESS.finditer(text)])
+    for pieces in stretches(text):
+        pieces, tags, before = pieces[:chain_pieces], [], -1
+        for a, b in pieces:
+            at = bisect_right(starts, a) - 1
+            inside = at if at >= 0 and b <= ends[at] else -1
+            tags.append(_OUTSIDE if inside < 0 else _INSIDE if inside == before else _BEGIN)
+            before = inside
+        yield features(text, pieces, signs), tags
+
+
 def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int = 20_000, chain_pieces: int = 16) -> SecretTagger:
-    """Learn how secrets look from those that the patterns find in a sample, and from passwords in
-    addresses (``://name:password@host``).
+    """Learn how secrets look from a sample of the texts; see :func:`tagged_chains`.
 
     About ``sample_docs`` documents are read, chosen by a hash of id and text; at most
     ``sample_chains`` stretches of them reach the driver, cut after ``chain_pieces`` pieces. These
@@ -208,20 +268,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int =
 
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                signs, known = "=" in text, []
-                for kind, a, b in pattern_spans(text):
-                    value = _VALUE.search(text, _ASSIGN.match(text, a).start(2)) if kind == "assign" else None
-                    known.append((value.start() if value else a, b))
-                known += [m.span(1) for m in _ADDRESS.finditer(text)]
-                for pieces in stretches(text):
-                    pieces, tags, before = pieces[:chain_pieces], [], None
-                    for a, b in pieces:
-                        inside = next((s for s in known if s[0] <= a and b <= s[1]), None)
-                        tags.append(_OUTSIDE if inside is None else _INSIDE if inside == before else _BEGIN)
-                        before = inside
-                    rows.append((features(text, pieces, signs).astype(np.uint8).tobytes(), bytes(tags)))
+            rows = [(x.astype(np.uint8).tobytes(), bytes(tags)) for text in batch["text"] for x, tags in tagged_chains(text, chain_pieces)]
             yield pd.DataFrame(rows, columns=["rows", "tags"])
 
     sample = docs.select("doc_id", "text").where("text is not null").where(
@@ -242,7 +289,9 @@ def secrets_in(text: Column, tagger: SecretTagger) -> Column:
     def find(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> list[dict]:
             spans = pattern_spans(text or "")
-            more = [s for s in tagger.spans(text or "") if all(s[2] <= a or b <= s[1] for _, a, b in spans)]
+            starts, ends = _joined((a, b) for _, a, b in spans)
+            # The last stretch that begins before the end of a new span must end before its start.
+            more = [s for s in tagger.spans(text or "") if (at := bisect_right(starts, s[2] - 1)) == 0 or ends[at - 1] <= s[1]]
             return [{"kind": k, "start": a, "end": b} for k, a, b in sorted(
                 spans + more, key=lambda s: (s[1], order[s[0]]))]
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from rows import ODD, corpus, prose
 
-from affinity.llm.secrets import N_FEATURES, SecretTagger, fit_chain, fit_tagger, pattern_spans, secrets_in
+from affinity.llm.example_secrets import with_examples
+from affinity.llm.secrets import N_FEATURES, SecretTagger, fit_chain, fit_tagger, pattern_spans, secrets_in, tagged_chains
 
 # All keys and passwords here are made up for the test.
 
@@ -94,3 +95,34 @@ def test_secrets_of_letters_only(spark):
         assert [text[a:b] for _, a, b in tagger.spans(text)] == [secret]
     for text in ("note: everybody went home", "international understanding", "see https://elsewhere.org/information"):
         assert tagger.spans(text) == []
+
+
+def test_secrets_in_unknown_surroundings():
+    """Neither the texts nor what stands around secrets and harmless values was there to learn from."""
+    chains = [c for i in range(1_500) for c in tagged_chains(prose(60, i))]
+    tagger = fit_chain([c[0] for c in chains], [np.array(c[1]) for c in chains])
+    secret = ("client_credential: {}", '"db_pass":"{}"', "postgres://app:{}@db.internal:5432/main", "export MY_AUTH={}",
+              "passphrase -> {}", "use the bearer {}", "x-api-key: {}")
+    found = right = placed = 0
+    for i in range(5_000, 5_400):
+        text, spans = with_examples(prose(60, i), secret, ("order: {}", "ref={}", "born {}", "at https://other.net/{}"))
+        got = {(a, b) for _, a, b in tagger.spans(text)}
+        # What the patterns find too isn't wrong.
+        extra = {g for g in got if not any(a < g[1] and g[0] < b for _, a, b in pattern_spans(text))}
+        placed, right, found = placed + len(spans), right + len(got & set(spans)), found + len(extra | got & set(spans))
+    assert placed > 700 and right >= 0.9 * placed and right >= 0.9 * found
+
+
+def test_places_of_examples():
+    for i in range(200):
+        text, spans = with_examples(prose(30, i), ("<{}>",), ("harmless",))
+        assert len(spans) == 2
+        for a, b in spans:
+            assert text[a - 1] + text[b] == "<>" or text[a - 1] == " " and not set(text[a:b]) & set("<> ")
+    assert with_examples("word") == ("word", []) and with_examples("") == ("", [])
+
+
+def test_many_secrets_in_one_text(spark, tagger):
+    line = "password=abcd1234efgh\npwd: Xk29fLmQ77\n"
+    got = corpus(spark, [(1, line * 30_000)]).select(F.size(secrets_in(F.col("text"), tagger))).head()[0]
+    assert 30_000 <= got <= 60_000
