@@ -257,7 +257,7 @@ def tagged_chains(text: str, chain_pieces: int = 16) -> Iterator[tuple[np.ndarra
         yield features(text, pieces, signs), tags
 
 
-def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int = 20_000, chain_pieces: int = 16) -> SecretTagger:
+def fit_tagger(docs: DataFrame, sample_docs: int = 20_000, sample_chains: int = 4_000, chain_pieces: int = 16) -> SecretTagger:
     """Learn how secrets look from a sample of the texts; see :func:`tagged_chains`.
 
     About ``sample_docs`` documents are read, chosen by a hash of id and text; at most
