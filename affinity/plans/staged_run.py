@@ -90,7 +90,10 @@ class AffinityRun:
     def cutoff(self):
         def build():
             if self.cfg.relative_error > 0:
-                v = C.scalar(C.activity_cutoff_approx(self.user_counts, self.cfg.quantile, self.cfg.relative_error))
+                # An error as large as the share above the cutoff would allow the largest count, and so drop no outlier;
+                # their huge baskets then make nearly every set of items frequent.
+                error = min(self.cfg.relative_error, (1 - self.cfg.quantile) / 100) or self.cfg.relative_error
+                v = C.scalar(C.activity_cutoff_approx(self.user_counts, self.cfg.quantile, error))
             else:
                 v = C.scalar(C.activity_cutoff(self.user_counts, self.cfg.quantile))
             return {"cutoff": v}

@@ -40,6 +40,11 @@ def test_original_choices(spark, log_dir):
     assert r["n_quality_rules"] <= r["n_raw_rules"] and 0 <= r["hit_rate"] <= r["coverage"] <= 1
 
 
+def test_original_choices_drop_the_most_active_watcher(spark, log_dir):
+    most = max(n for _, n in jobs.watcher_category_counts(spark, log_dir).collect())
+    assert jobs.original_choices_affinity_run(spark, log_dir).first()["cutoff"] < most
+
+
 def test_daily_table_goes_on_when_files_change(spark, tmp_path):
     path, schema = f"{tmp_path}/watch_log.parquet", "hash_watcher_id string, category_name string, ingested_at timestamp, view_id long"
     day = lambda d, rows: spark.createDataFrame([(u, c, i) for i, (u, c) in enumerate(rows)], "hash_watcher_id string, category_name string, view_id long").selectExpr(
