@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.operators.matching import best_new_items
+
 USER = "hash_watcher_id"
 
 
@@ -155,7 +157,12 @@ def top_recommendations(baskets: DataFrame, rules: DataFrame, k: int = 3, items_
                         max_broadcast_rules: int = 500_000, item_freq: dict | None = None) -> DataFrame:
     """Per user, the ``k`` best new items: score is the highest confidence of a
     matching rule recommending the item, ties broken by the highest lift, then the
-    item. A user has at most one candidate per item, so the window is bounded."""
+    item. A user has at most one candidate per item, so the window is bounded.
+
+    Rules that were counted and number at most ``max_broadcast_rules`` are sent to every task and looked up for many
+    baskets at once: a large basket holds thousands of antecedents, so no row is made for each."""
+    if n_rules is not None and n_rules <= max_broadcast_rules:
+        return best_new_items(baskets, rules, k, items_col, user_col)
     matched = matching_rules(baskets, rules, items_col, user_col, n_rules, max_broadcast_rules, item_freq)
     cand = (matched.filter(~F.array_contains("_items", F.col("_cons")))
             .groupBy(user_col, F.col("_cons").alias("category_name"))
