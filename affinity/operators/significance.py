@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from affinity.operators.matching import rule_counts
 from affinity.operators.ordered import running
 from affinity.operators.recommend import USER, matching_rules
 from affinity.storage import stored
@@ -43,7 +44,19 @@ def _chance(n: pd.Series, a: pd.Series, b: pd.Series, least: pd.Series) -> pd.Se
     return pd.Series([chance_of_overlap(*map(int, row)) for row in zip(n, a, b, least, strict=True)], dtype="float64")
 
 
-def confirmed_rules(rules: DataFrame, baskets: DataFrame, item_freq: dict | None = None, most_false: float = 0.05) -> DataFrame:
+def _counts_of_many(baskets: DataFrame, rules: DataFrame, item_freq: dict | None) -> DataFrame:
+    """What ``rule_counts`` returns, for rules too many to be sent to every task."""
+    # Every antecedent is looked up once, whatever it recommends.
+    antecedents = rules.select("antecedent").distinct().withColumn("consequent", F.array(F.lit(None).cast("string")))
+    held = stored(matching_rules(baskets, antecedents, user_col=USER, item_freq=item_freq)
+                  .select(F.col("_ante").alias("antecedent"), F.array_except("_items", "_ante").alias("others")), "held-antecedents")
+    n_a = held.groupBy("antecedent").agg(F.count("*").alias("a"))
+    n_both = held.select("antecedent", F.explode("others").alias("item")).groupBy("antecedent", "item").agg(F.count("*").alias("test_count"))
+    return n_both.join(n_a, "antecedent")
+
+
+def confirmed_rules(rules: DataFrame, baskets: DataFrame, item_freq: dict | None = None, most_false: float = 0.05,
+                    max_broadcast_rules: int = 500_000) -> DataFrame:
     """The rules that also hold in ``baskets``: ``antecedent, consequent, confidence, lift, test_count, p_value, q_value``.
 
     ``p_value`` is the chance that baskets with the antecedent hold the consequent at least so often if the two have nothing to do
@@ -51,16 +64,12 @@ def confirmed_rules(rules: DataFrame, baskets: DataFrame, item_freq: dict | None
     (Benjamini and Hochberg). ``item_freq`` speeds up the search, as in :func:`matching_rules`.
     """
     n_baskets, n_rules = baskets.count(), rules.count()
-    # Every antecedent is looked up once, whatever it recommends.
-    antecedents = rules.select("antecedent").distinct().withColumn("consequent", F.array(F.lit(None).cast("string")))
-    held = stored(matching_rules(baskets, antecedents, user_col=USER, item_freq=item_freq)
-                  .select(F.col("_ante").alias("antecedent"), F.array_except("_items", "_ante").alias("others")), "held-antecedents")
-    n_a = held.groupBy("antecedent").agg(F.count("*").alias("a"))
-    n_both = held.select("antecedent", F.explode("others").alias("item")).groupBy("antecedent", "item").agg(F.count("*").alias("test_count"))
+    counts = (rule_counts(baskets, rules.select("antecedent", "consequent").distinct()) if n_rules <= max_broadcast_rules
+              else _counts_of_many(baskets, rules, item_freq))
     n_b = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("b"))
     # A rule that no basket confirms has a p-value of 1; it only counts in the number of rules tested.
     counted = stored(rules.select("antecedent", "consequent", "confidence", "lift", F.col("consequent")[0].alias("item"))
-                     .join(n_both, ["antecedent", "item"]).join(n_a, "antecedent").join(n_b, "item"), "counted-rules")
+                     .join(counts, ["antecedent", "item"]).join(n_b, "item"), "counted-rules")
     chances = stored(counted.select("a", "b", "test_count").distinct().withColumn(
         "p_value", _chance(F.lit(n_baskets), "a", "b", "test_count")), "chances")
     levels = (counted.join(chances, ["a", "b", "test_count"]).where(F.col("p_value") <= most_false)
