@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS = 2000
@@ -37,7 +38,7 @@ class RuleIndex:
         """A row for each basket and a column for each item of the rules: 1 if the basket has it."""
         has = np.zeros((len(items), len(self.names)), "float32")
         for row, basket in enumerate(items):
-            has[row, [self.place[x] for x in basket if x in self.place]] = 1
+            has[row, [self.place[x] for x in (() if basket is None else basket) if x in self.place]] = 1
         return has
 
     def held(self, has: np.ndarray) -> Iterator[tuple]:
@@ -49,6 +50,25 @@ class RuleIndex:
                 yield rows, consequents, numbers, has[np.ix_(rows, items)] @ needed == needed.sum(0)
 
 
+def new_items(rules: DataFrame) -> Callable[[Column], Column]:
+    """A function of an array of items: the sorted items that any of ``rules`` recommends for it and that it lacks."""
+    table = rules.select("antecedent", F.col("consequent")[0]).collect()
+    sent = rules.sparkSession.sparkContext.broadcast(RuleIndex(table))
+
+    def choose(baskets: pd.Series) -> pd.Series:
+        index, found = sent.value, []
+        for start in range(0, len(baskets), ROWS):
+            has = index.baskets(baskets.iloc[start:start + ROWS])
+            new = np.zeros(has.shape, bool)
+            for rows, consequents, _, held in index.held(has):
+                first = np.flatnonzero(np.diff(consequents, prepend=-1))
+                new[np.ix_(rows, consequents[first])] |= np.logical_or.reduceat(held, first, axis=1)
+            found += [[index.names[i] for i in np.flatnonzero(row)] for row in new & (has == 0)]
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(choose, "array<string>")
+
+
 def best_new_items(baskets: DataFrame, rules: DataFrame, k: int, items_col: str, user_col: str) -> DataFrame:
     """Per user the ``k`` best items that a rule recommends and the basket lacks, as ``top_recommendations`` defines them."""
     table = rules.select("antecedent", F.col("consequent")[0], "confidence", "lift").collect()
@@ -56,7 +76,6 @@ def best_new_items(baskets: DataFrame, rules: DataFrame, k: int, items_col: str,
     sent = baskets.sparkSession.sparkContext.broadcast((RuleIndex(table), measures))
 
     def choose(batches):
-        import pandas as pd
         index, (confidence, lift) = sent.value
         for batch in batches:
             for start in range(0, len(batch), ROWS):
@@ -89,7 +108,6 @@ def rule_counts(baskets: DataFrame, rules: DataFrame, items_col: str = "items")
     sent = baskets.sparkSession.sparkContext.broadcast((RuleIndex(table), table))
 
     def count(batches):
-        import pandas as pd
         index, known = sent.value
         totals = np.zeros((2, len(known)), "int64")
         for batch in batches:

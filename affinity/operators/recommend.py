@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.operators.matching import best_new_items
+from affinity.operators.matching import best_new_items, new_items
+from affinity.operators.redundancy import shortest_rules
+from affinity.storage import stored
 
 USER = "hash_watcher_id"
+MANY_RULES = 5_000
 
 
 def _antecedent_key(ante: DataFrame, item_freq: dict | None) -> DataFrame:
@@ -98,11 +102,35 @@ def _held(names: list) -> Column:
     return reduce(Column.__and__, [F.col(f"_amask{w}").bitwiseAND(F.bitwise_not(f"_bmask{w}")) == 0 for w in _words(names)])
 
 
+def recommender(rules: DataFrame, n_rules: int | None = None, max_broadcast_rules: int = 500_000,
+                item_freq: dict | None = None) -> Callable[..., DataFrame]:
+    """``recommend`` for a rule table that serves several tables of baskets: the rules are prepared once.
+
+    Counted rules are first reduced to the few that recommend as much as all of them. If these number at most
+    ``max_broadcast_rules``, they are sent to every task and looked up for many baskets at once, without a shuffle."""
+    if n_rules is not None and n_rules > MANY_RULES:
+        rules = stored(shortest_rules(rules), "shortest-rules")
+        n_rules = rules.count()
+    found = new_items(rules) if n_rules is not None and n_rules <= max_broadcast_rules else None
+
+    def add(baskets: DataFrame, items_col: str = "items", user_col: str = USER, out_col: str = "prediction") -> DataFrame:
+        if found is not None:
+            return baskets.withColumn(out_col, found(F.col(items_col)))
+        return _joined(baskets, rules, items_col, user_col, out_col, n_rules, max_broadcast_rules, item_freq)
+    return add
+
+
 def recommend(baskets: DataFrame, rules: DataFrame, items_col: str = "items", user_col: str = USER,
               out_col: str = "prediction", n_rules: int | None = None,
               max_broadcast_rules: int = 500_000, item_freq: dict | None = None) -> DataFrame:
     """Add ``out_col``: the sorted distinct consequents of every rule whose antecedent is
-    a subset of the basket, less items already in it; ``[]`` when nothing matches.
+    a subset of the basket, less items already in it; ``[]`` when nothing matches."""
+    return recommender(rules, n_rules, max_broadcast_rules, item_freq)(baskets, items_col, user_col, out_col)
+
+
+def _joined(baskets: DataFrame, rules: DataFrame, items_col: str, user_col: str, out_col: str, n_rules: int | None,
+            max_broadcast_rules: int, item_freq: dict | None) -> DataFrame:
+    """``recommend`` for rules that weren't counted or are too many to send to every task.
 
     Rules are first grouped by antecedent, so each distinct antecedent is tested once
     per candidate basket whatever the number of consequents it has. When the frequent

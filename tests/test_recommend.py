@@ -61,6 +61,18 @@ def test_recommend_equals_brute_force(spark):
         assert got == brute([(r["hash_watcher_id"], r["items"]) for r in tb.collect()], rules_rows)
 
 
+def test_counted_rules_are_reduced_and_looked_up_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(E, "MANY_RULES", 10, raising=False)
+    draw = random.Random(3)
+    rules = sorted({(tuple(sorted(draw.sample("abcdefgh", draw.randint(1, 4)))), draw.choice("abcdefghz")) for _ in range(150)})
+    held = [(f"u{k}", sorted(draw.sample("abcdefghx", draw.randint(0, 5)))) for k in range(40)]
+    got = E.recommend(spark.createDataFrame(held, "hash_watcher_id string, items array<string>"),
+                      spark.createDataFrame([(list(a), [c]) for a, c in rules], "antecedent array<string>, consequent array<string>"),
+                      n_rules=len(rules), item_freq=dict.fromkeys("abcdefghz", 1))
+    assert "Join" not in got._jdf.queryExecution().toString()
+    assert {r[0]: r["prediction"] for r in got.collect()} == brute(held, rules)
+
+
 def test_top_recommendations_rank(spark):
     rules = golden_rules(spark)
     freq = {"a": 5, "b": 5, "c": 5, "d": 2}
