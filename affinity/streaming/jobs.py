@@ -19,6 +19,7 @@ from affinity.operators.cleaning import valid_rows
 from affinity.operators.ordered import in_time, sessions
 from affinity.operators.recommend import recommend
 from affinity.plans.store import StageStore
+from affinity.storage import stored
 
 USER, ITEM = "hash_watcher_id", "category_name"
 
@@ -88,7 +89,10 @@ def _basket_state(stream: DataFrame) -> DataFrame:
 
 
 def _upsert(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
+    """Replace the rows of the watchers in ``changed``, which is written down first: the merge reads it twice, and each
+    time the whole batch with its state would be computed again."""
     old = table.current()
+    changed = changed if old is None else stored(changed, "changed-rows")
     merged = changed if old is None else old.join(changed.select(USER), USER, "left_anti").unionByName(changed)
     table.replace(merged, batch_id)
 

@@ -52,6 +52,13 @@ def test_basket_stream_equals_batch_and_survives_restart(spark):
     assert got == {"u1": (["movies", "news", "sports"], 3), "u2": (["kids"], 2), "u3": (["news"], 2)}
 
 
+def test_each_batch_of_baskets_is_computed_once(spark):
+    src, root = source(spark, FILES), tempfile.mkdtemp(prefix="stream-")
+    query = S.basket_build_stream(stream(spark, src), os.path.join(root, "_ck"), S.VersionedTable(spark, root, "baskets"))
+    run(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 9
+
+
 def test_audit_and_counts_streams(spark):
     src = source(spark, FILES)
     root = tempfile.mkdtemp(prefix="stream-")
