@@ -17,7 +17,7 @@ from affinity.config import PLACEHOLDERS
 from affinity.functions.keys import blank_user, norm_item
 from affinity.operators.cleaning import valid_rows
 from affinity.operators.ordered import in_time, sessions
-from affinity.operators.recommend import recommend
+from affinity.operators.recommend import recommender
 from affinity.plans.store import StageStore
 from affinity.storage import stored
 
@@ -113,11 +113,11 @@ def recommendations_stream(stream: DataFrame, rules: DataFrame, checkpoint: str,
                            item_freq: dict | None = None) -> StreamingQuery:
     """Recommendations from a fixed rule table, refreshed for the watchers whose basket
     changed in each batch."""
+    add = recommender(rules, rules.count() if n_rules is None else n_rules, item_freq=item_freq)
+
     def sink(batch: DataFrame, batch_id: int):
         if batch_id > table.last_batch():
-            recs = recommend(batch.select(USER, "items"), rules, out_col="recommendations",
-                             n_rules=n_rules, item_freq=item_freq)
-            _upsert(table, recs.select(USER, "items", "recommendations"), batch_id)
+            _upsert(table, add(batch.select(USER, "items"), out_col="recommendations"), batch_id)
     return _start(_basket_state(stream).writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 

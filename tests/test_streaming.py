@@ -59,6 +59,17 @@ def test_each_batch_of_baskets_is_computed_once(spark):
     assert sum(p["numInputRows"] for p in query.recentProgress) == 9
 
 
+def test_recommendations_stream_computes_each_batch_once(spark):
+    src, root = source(spark, FILES), tempfile.mkdtemp(prefix="stream-")
+    table = S.VersionedTable(spark, root, "recommendations")
+    rules = spark.createDataFrame([(["kids"], ["film"]), (["movies", "sports"], ["kids"]), (["news"], ["sports"])],
+                                  "antecedent array<string>, consequent array<string>")
+    query = S.recommendations_stream(stream(spark, src), rules, os.path.join(root, "_ck"), table)
+    run(query)
+    assert {r[0]: r["recommendations"] for r in table.current().collect()} == {"u1": ["kids"], "u2": ["film"], "u3": ["sports"]}
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 9
+
+
 def test_audit_and_counts_streams(spark):
     src = source(spark, FILES)
     root = tempfile.mkdtemp(prefix="stream-")
