@@ -1,8 +1,10 @@
 """Daily incremental maintenance of stored tables.
 
-The log is taken in batches by UTC date of ``ingested_at``. Each batch reads only its
-own day (a range filter Spark pushes into the Parquet scan), is merged into the stored
-table, and the merge is committed together with the day it covers. A rerun skips
+The log is taken in batches by UTC date of ``ingested_at``. A batch reads only its
+own days (a range filter Spark pushes into the Parquet scan), is merged into the stored
+table, and the merge is committed together with the days it covers. Normally one day is
+due; after a longer break up to a month is merged at once, with the same result as day by
+day, as the whole table would otherwise be read again for each day. A rerun skips
 committed days, and merging a day twice changes nothing, so a stopped job resumes at
 the first uncommitted day.
 """
@@ -20,6 +22,8 @@ from affinity.operators.cleaning import valid_rows
 from affinity.plans.store import StageStore
 
 USER, ITEM = "hash_watcher_id", "category_name"
+PAIRS = f"{USER} string, {ITEM} string, first_day date, first_view_id bigint"
+DAYS_AT_ONCE = 31
 
 
 def ingest_days(log: DataFrame, arrival_col: str = "ingested_at") -> list[dt.date]:
@@ -27,13 +31,25 @@ def ingest_days(log: DataFrame, arrival_col: str = "ingested_at") -> list[dt.dat
     return [r[0] for r in log.select(utc_date(arrival_col).alias("d")).distinct().orderBy("d").collect()]
 
 
-def day_batch(log: DataFrame, day: dt.date, arrival_col: str = "ingested_at") -> DataFrame:
-    """The rows that arrived on ``day`` (UTC)."""
+def day_batch(log: DataFrame, day: dt.date, arrival_col: str = "ingested_at", last: dt.date | None = None) -> DataFrame:
+    """The rows that arrived on ``day`` (UTC), or from ``day`` to ``last``."""
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
+    end = dt.datetime.combine(last or day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
     return log.filter((F.col(arrival_col) >= F.lit(start)) & (F.col(arrival_col) < F.lit(end)))
 
 
+def days_batch(log: DataFrame, days: list[dt.date], arrival_col: str = "ingested_at") -> DataFrame:
+    """The rows that arrived on any of ``days``, with their ``day``."""
+    rows = day_batch(log, min(days), arrival_col, max(days))
+    return rows.withColumn("day", utc_date(arrival_col)).filter(F.col("day").isin(days))
+
+
+def due_together(days: list[dt.date], done) -> list[list[dt.date]]:
+    """The days not in ``done``, in groups of at most ``DAYS_AT_ONCE`` that are merged and committed together."""
+    due = [d for d in days if d.isoformat() not in done]
+    return [due[k:k + DAYS_AT_ONCE] for k in range(0, len(due), DAYS_AT_ONCE)]
+
+
 # ---- basket table, merged day by day --------------------------------------------------
 def merge_basket_day(stored: DataFrame | None, batch: DataFrame, day: dt.date) -> DataFrame:
     """Merge one day's valid rows into the basket table: new users are inserted, known
@@ -75,35 +91,33 @@ def daily_basket_upsert(spark: SparkSession, log: DataFrame, root: str,
 
 
 # ---- pair table, appended day by day --------------------------------------------------
-def new_pairs_of_day(batch: DataFrame, stored: DataFrame | None, day: dt.date) -> DataFrame:
-    """The day's valid pairs that the stored table does not hold yet, with the day and
+def new_pairs(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The valid pairs of one or more days that the stored table does not hold yet, with the first day of each and
     the smallest view id of the pair on that day."""
-    pairs = (valid_rows(batch).groupBy(USER, ITEM).agg(F.min("view_id").alias("first_view_id"))
-             .select(USER, ITEM, F.lit(day).alias("first_day"), "first_view_id"))
+    first = F.min(F.struct("day", F.col("view_id").isNull(), "view_id")).alias("_first")
+    pairs = (valid_rows(batch).groupBy(USER, ITEM).agg(first)
+             .select(USER, ITEM, F.col("_first.day").alias("first_day"), F.col("_first.view_id").alias("first_view_id")))
     return pairs if stored is None else pairs.join(stored.select(USER, ITEM), [USER, ITEM], "left_anti")
 
 
 def daily_pair_append(spark: SparkSession, log: DataFrame, root: str,
                       days: list[dt.date] | None = None) -> DataFrame:
     """Append each ingest day's unseen pairs to the pair table stored under ``root``;
-    returns the whole table. Every day is its own committed part, so appending is
-    cheap and a rerun of a committed day appends nothing."""
+    returns the whole table. Days that are due together make one part, committed with
+    them, so stored pairs are compared once for all of them and never written again;
+    a rerun of a committed day appends nothing."""
     store = StageStore(spark, root)
     parts = dict(store.meta("pairs_progress")["parts"]) if store.done("pairs_progress") else {}
-    schema = f"{USER} string, {ITEM} string, first_day date, first_view_id bigint"
 
     def table():
         if not parts:
             return None
-        return spark.read.schema(schema).parquet(*[parts[d] for d in sorted(parts)])
+        return spark.read.schema(PAIRS).parquet(*sorted(set(parts.values())))
 
-    for day in (days if days is not None else ingest_days(log)):
-        key = day.isoformat()
-        if key in parts:
-            continue
-        path = f"{store.root}/pairs/{key}-{uuid.uuid4().hex}"
-        new_pairs_of_day(day_batch(log, day), table(), day).write.parquet(path)
-        parts[key] = path
+    for group in due_together(days if days is not None else ingest_days(log), parts):
+        path = f"{store.root}/pairs/{group[0].isoformat()}-{uuid.uuid4().hex}"
+        new_pairs(days_batch(log, group), table()).write.parquet(path)
+        parts |= {day.isoformat(): path for day in group}
         store.commit("pairs_progress", None, {"parts": sorted(parts.items())})
     out = table()
-    return out if out is not None else spark.createDataFrame([], schema)
+    return out if out is not None else spark.createDataFrame([], PAIRS)

@@ -1,6 +1,8 @@
 """Day-by-day maintenance of the basket and pair tables on rows built here."""
 
 import datetime as dt
+import glob
+import random
 import tempfile
 
 from affinity.plans.incremental import daily_basket_upsert, daily_pair_append
@@ -48,3 +50,24 @@ def test_pair_append(spark):
     d = lambda k: dt.date(2026, 3, k)
     assert got == [("u1", "movies", d(1), 1), ("u1", "news", d(3), 5), ("u1", "sports", d(1), 2), ("u2", "kids", d(2), 4)]
     assert sorted(map(tuple, daily_pair_append(spark, log(spark), root).collect())) == got
+
+
+def many_days(spark):
+    draw = random.Random(4)
+    # Made-up views of a few watchers over twelve days.
+    return spark.createDataFrame([(n, f"u{draw.randint(1, 9)}", draw.choice(["Kids", "news", "Sports", "film", "music"]),
+                                   ts(draw.randint(1, 12), draw.randint(0, 23))) for n in range(120)], SCHEMA)
+
+
+def alone_and_together(spark, update):
+    """The table after merging each day in a run of its own, and after one run for all days, with the latter's folder."""
+    alone, together = tempfile.mkdtemp(prefix="alone-"), tempfile.mkdtemp(prefix="together-")
+    for day in range(1, 13):
+        one = update(spark, many_days(spark), alone, days=[dt.date(2026, 3, day)])
+    return sorted(map(tuple, one.collect())), sorted(map(tuple, update(spark, many_days(spark), together).collect())), together
+
+
+def test_pairs_of_days_due_together_are_appended_at_once(spark):
+    one, all_days, root = alone_and_together(spark, daily_pair_append)
+    assert one == all_days and len({r[2] for r in one}) > 3
+    assert len(glob.glob(f"{root}/pairs/*")) == 1
