@@ -22,6 +22,7 @@ from affinity.operators.cleaning import valid_rows
 from affinity.plans.store import StageStore
 
 USER, ITEM = "hash_watcher_id", "category_name"
+BASKETS = f"{USER} string, items array<string>, first_day date, last_changed_day date"
 PAIRS = f"{USER} string, {ITEM} string, first_day date, first_view_id bigint"
 DAYS_AT_ONCE = 31
 
@@ -51,24 +52,21 @@ def due_together(days: list[dt.date], done) -> list[list[dt.date]]:
 
 
 # ---- basket table, merged day by day --------------------------------------------------
-def merge_basket_day(stored: DataFrame | None, batch: DataFrame, day: dt.date) -> DataFrame:
-    """Merge one day's valid rows into the basket table: new users are inserted, known
-    users get the union of their items; ``last_changed_day`` moves to ``day`` only
-    when the day brings an item the user did not have."""
-    d = F.lit(day)
-    new = (valid_rows(batch).select(USER, ITEM).distinct()
-           .groupBy(USER).agg(F.sort_array(F.collect_set(ITEM)).alias("_new")))
+def merge_basket_days(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge the valid rows of one or more days into the basket table, with the result of merging one day after the
+    other: new users are inserted, known users get the union of their items, and ``last_changed_day`` moves to the last
+    day that brings an item the user did not have before."""
+    new = (valid_rows(batch).groupBy(USER, ITEM).agg(F.min("day").alias("day"))
+           .groupBy(USER).agg(F.collect_list(F.struct("day", F.col(ITEM).alias("item"))).alias("_new")))
     if stored is None:
-        return new.select(USER, F.col("_new").alias("items"), d.alias("first_day"), d.alias("last_changed_day"))
-    empty = F.array().cast("array<string>")
-    added = F.size(F.array_except(F.coalesce("_new", empty), F.coalesce("items", empty))) > 0
-    return (stored.join(new, USER, "full_outer")
-            .select(USER,
-                    F.sort_array(F.array_union(F.coalesce("items", empty), F.coalesce("_new", empty))).alias("items"),
-                    F.when(F.col("_new").isNull(), F.col("first_day"))
-                     .otherwise(F.least(F.coalesce("first_day", d), d)).alias("first_day"),
-                    F.when(added, F.greatest(F.coalesce("last_changed_day", d), d))
-                     .otherwise(F.col("last_changed_day")).alias("last_changed_day")))
+        stored = batch.sparkSession.createDataFrame([], BASKETS)
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    added = F.filter(F.coalesce("_new", F.array().cast("array<struct<day:date,item:string>>")),
+                     lambda x: ~F.array_contains(F.col("_had"), x["item"]))
+    return (stored.join(new, USER, "full_outer").withColumn("_had", items).withColumn("_added", added)
+            .select(USER, F.sort_array(F.concat("_had", "_added.item")).alias("items"),
+                    F.least("first_day", F.array_min("_new.day")).alias("first_day"),
+                    F.greatest("last_changed_day", F.array_max("_added.day")).alias("last_changed_day")))
 
 
 def daily_basket_upsert(spark: SparkSession, log: DataFrame, root: str,
@@ -80,13 +78,11 @@ def daily_basket_upsert(spark: SparkSession, log: DataFrame, root: str,
     stage = "baskets"
     done = store.meta(stage)["days"] if store.done(stage) else []
     current = store.read(stage) if store.done(stage) else None
-    for day in (days if days is not None else ingest_days(log)):
-        if day.isoformat() in done:
-            continue
-        done = done + [day.isoformat()]
-        current = store.write(stage, merge_basket_day(current, day_batch(log, day), day), {"days": done})
+    for group in due_together(days if days is not None else ingest_days(log), done):
+        done = done + [day.isoformat() for day in group]
+        current = store.write(stage, merge_basket_days(current, days_batch(log, group)), {"days": done})
     if current is None:
-        return spark.createDataFrame([], f"{USER} string, items array<string>, first_day date, last_changed_day date")
+        return spark.createDataFrame([], BASKETS)
     return current
 
 

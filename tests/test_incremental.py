@@ -71,3 +71,9 @@ def test_pairs_of_days_due_together_are_appended_at_once(spark):
     one, all_days, root = alone_and_together(spark, daily_pair_append)
     assert one == all_days and len({r[2] for r in one}) > 3
     assert len(glob.glob(f"{root}/pairs/*")) == 1
+
+
+def test_baskets_of_days_due_together_are_merged_at_once(spark):
+    one, all_days, root = alone_and_together(spark, daily_basket_upsert)
+    assert one == all_days and len({r[3] for r in one}) > 3
+    assert len(glob.glob(f"{root}/baskets/attempt-*")) == 1
