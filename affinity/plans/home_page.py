@@ -15,6 +15,7 @@ USER, ITEM = "hash_watcher_id", "category_name"
 def videos_to_watch(recommended: DataFrame, log: DataFrame, videos: DataFrame, k: int = 5) -> DataFrame:
     """Per watcher and recommended category the ``k`` videos with the most watchers that this watcher hasn't
     watched; ties go to the smaller id. ``recommended`` has a watcher's categories with their ``rank``."""
+    recommended = stored(recommended, "recommended")  # used three times below, and costly to compute
     watched = stored(log.where(F.col(USER).isNotNull() & (norm_user(USER) != "") & F.col("video_id").isNotNull())
                      .select(norm_user(USER).alias(USER), "video_id").distinct(), "watched-videos")
     popular = watched.groupBy("video_id").agg(F.count("*").alias("n_watchers"))

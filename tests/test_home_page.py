@@ -32,6 +32,22 @@ def test_videos_to_watch(spark):
     assert len(got) == len(set(got)) and set(got) == wanted
 
 
+def test_recommended_categories_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    # Made-up watchers who are all recommended films.
+    kind = "hash_watcher_id string, rank int, category_name string"
+    recommended = spark.createDataFrame([(f"w{i}", 1, "film") for i in range(20)], kind).mapInPandas(count, kind)
+    log = spark.createDataFrame([(f"w{i}", i % 4) for i in range(20)], "hash_watcher_id string, video_id bigint")
+    videos = spark.createDataFrame([(v, f"t{v}", "film") for v in range(4)], "video_id bigint, title string, category_name string")
+    assert videos_to_watch(recommended, log, videos).count() == 20 * 3 and made.value == 20
+
+
 def test_published_table_is_replaced(spark):
     publish(spark, "numbers", spark.range(3))
     publish(spark, "numbers", spark.range(5, 7))
