@@ -70,7 +70,9 @@ def new_items(rules: DataFrame) -> Callable[[Column], Column]:
 
 
 def best_new_items(baskets: DataFrame, rules: DataFrame, k: int, items_col: str, user_col: str) -> DataFrame:
-    """Per user the ``k`` best items that a rule recommends and the basket lacks, as ``top_recommendations`` defines them."""
+    """Per user the ``k`` best items that a rule recommends and the basket lacks, as ``top_recommendations`` defines them.
+
+    Baskets are small but costly to look up, so they are dealt out to many more tasks than their bytes would get."""
     table = rules.select("antecedent", F.col("consequent")[0], "confidence", "lift").collect()
     measures = np.array([(r[2], r[3]) for r in table], "float64").reshape(-1, 2).T
     sent = baskets.sparkSession.sparkContext.broadcast((RuleIndex(table), measures))
@@ -93,11 +95,14 @@ def best_new_items(baskets: DataFrame, rules: DataFrame, k: int, items_col: str,
                 row, item, score, best_lift = row[order], item[order], score[order], best_lift[order]
                 rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
                 top = rank <= k
+                if not top.any():  # Spark can't convert the text columns of an empty frame
+                    continue
                 yield pd.DataFrame({"user": part["user"].to_numpy()[row[top]], "rank": rank[top].astype("int32"),
                                     "category_name": [index.names[i] for i in item[top]], "score": score[top], "best_lift": best_lift[top]})
 
     kind = baskets.schema[user_col].dataType.simpleString()
-    return baskets.select(F.col(user_col).alias("user"), F.col(items_col).alias("items")).mapInPandas(
+    dealt = baskets.repartition(4 * baskets.sparkSession.sparkContext.defaultParallelism)
+    return dealt.select(F.col(user_col).alias("user"), F.col(items_col).alias("items")).mapInPandas(
         choose, f"user {kind}, rank int, category_name string, score double, best_lift double").withColumnRenamed("user", user_col)
 
 

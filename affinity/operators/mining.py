@@ -40,7 +40,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items_col: str = "
     src = baskets.select(F.array_distinct(F.col(items_col)).alias("items")).filter(F.col("items").isNotNull())
     parts = int(num_partitions or max(2 * src.sparkSession.sparkContext.defaultParallelism, src.rdd.getNumPartitions()))
     fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0, numPartitions=parts)
-    model = fp.fit(src)
+    # Building the trees is slow for the few bytes that baskets have, so they are dealt out evenly.
+    model = fp.fit(src.repartition(parts))
     # FP-Growth leaves its output where the conditional trees were mined, which is
     # uneven; spreading it evenly keeps every later stage over itemsets balanced.
     return (model.freqItemsets.repartition(parts)

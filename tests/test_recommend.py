@@ -82,6 +82,19 @@ def test_top_recommendations_rank(spark):
         assert got == {("w0", 1): ("b", 0.8), ("w0", 2): ("c", 0.6), ("w1", 1): ("a", 0.6)}
 
 
+def test_top_recommendations_of_one_file_are_chosen_by_many_tasks(spark):
+    baskets = spark.createDataFrame([(f"w{i}", ["a"]) for i in range(100)], "hash_watcher_id string, items array<string>").coalesce(1)
+    rules = spark.createDataFrame([(["a"], ["b"], 0.5, 2.0)], "antecedent array<string>, consequent array<string>, confidence double, lift double")
+    top = E.top_recommendations(baskets, rules, n_rules=1)
+    assert top.count() == 100 and top.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_no_basket_with_a_recommendation(spark):
+    baskets = spark.createDataFrame([("w1", ["x"]), ("w2", ["a", "b"])], "hash_watcher_id string, items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"], 0.5, 2.0)], "antecedent array<string>, consequent array<string>, confidence double, lift double")
+    assert E.top_recommendations(baskets, rules, n_rules=1).collect() == []
+
+
 def test_split_is_disjoint_complete_and_stable(spark):
     rows = frame(spark, ["ab"] * 200)
     a = B.split_baskets(rows).collect()
