@@ -154,4 +154,12 @@ def sessions_stream(stream: DataFrame, checkpoint: str, out_path: str, allowance
     views = (valid_rows(stream.withWatermark("watched_at", allowance)).where(in_time())
              .dropDuplicatesWithinWatermark(["view_id"]))
     found = sessions(views).select(USER, "session_start", "last_view_at", "n_views", "categories")
-    return _start(found.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
+    # Each task first joins the views it holds into sittings, so a watcher with a large share of all views sends few rows
+    # to the one task that finishes them. The query keeps the setting it was started with.
+    conf, merge_early = stream.sparkSession.conf, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = conf.get(merge_early)
+    conf.set(merge_early, "true")
+    try:
+        return _start(found.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
+    finally:
+        conf.set(merge_early, before)

@@ -90,3 +90,22 @@ def test_dedupe_stream_emits_each_view_once(spark):
     run(S.view_dedupe_stream(stream(spark, src), os.path.join(root, "_d"), out))
     ids = sorted(r[0] for r in spark.read.parquet(out).select("view_id").collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_sessions_stream_joins_views_before_they_are_sent_to_one_task(spark, capsys):
+    # Made-up views of one watcher, a minute apart.
+    views = [(i, "u1", "Movies", ts(1) + dt.timedelta(minutes=i), ts(1) + dt.timedelta(minutes=i)) for i in range(400)]
+    later = [(1000, "u2", "Kids", ts(28), ts(28))]
+    src, root = source(spark, [views, later]), tempfile.mkdtemp(prefix="stream-")
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    query = S.sessions_stream(stream(spark, src), os.path.join(root, "_ck"), os.path.join(root, "out"))
+    run(query)
+    assert spark.conf.get(setting) == before
+    got = [tuple(r) for r in spark.read.parquet(os.path.join(root, "out")).select("hash_watcher_id", "n_views", "categories").collect()]
+    assert got == [("u1", 400, ["movies"])]
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    sent = plan.index("Exchange hashpartitioning(hash_watcher_id")
+    assert "MergingSessions" in plan[:sent] and "MergingSessions" in plan[sent:]
