@@ -9,6 +9,8 @@ with the batch id, so a batch replayed after a restart is recognised and skipped
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,17 @@ def _start(df_writer, checkpoint: str, trigger: dict | None):
     return w.start()
 
 
+@contextmanager
+def _started_with(spark, name: str, value: str):
+    """Queries started inside keep this setting; the session gets its own back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class VersionedTable:
     """A table replaced by each micro-batch: every version is a new folder committed
     with its batch id, readers take the latest commit, replays are no-ops."""
@@ -143,8 +156,12 @@ def hourly_category_views_stream(stream: DataFrame, checkpoint: str, out_path: s
               .agg(F.count(F.lit(1)).alias("n_views"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       ITEM, "n_views"))
-    return _start(hourly.writeStream.format("parquet").option("path", out_path).outputMode("append"),
-                  checkpoint, trigger)
+    # The state is one row for each category and open hour, however long the log: more partitions than cores only add files.
+    spark, name = stream.sparkSession, "spark.sql.shuffle.partitions"
+    few = min(int(spark.conf.get(name)), spark.sparkContext.defaultParallelism)
+    with _started_with(spark, name, str(few)):
+        return _start(hourly.writeStream.format("parquet").option("path", out_path).outputMode("append"),
+                      checkpoint, trigger)
 
 
 def sessions_stream(stream: DataFrame, checkpoint: str, out_path: str, allowance: str = "10 days",
@@ -155,11 +172,6 @@ def sessions_stream(stream: DataFrame, checkpoint: str, out_path: str, allowance
              .dropDuplicatesWithinWatermark(["view_id"]))
     found = sessions(views).select(USER, "session_start", "last_view_at", "n_views", "categories")
     # Each task first joins the views it holds into sittings, so a watcher with a large share of all views sends few rows
-    # to the one task that finishes them. The query keeps the setting it was started with.
-    conf, merge_early = stream.sparkSession.conf, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    before = conf.get(merge_early)
-    conf.set(merge_early, "true")
-    try:
+    # to the one task that finishes them.
+    with _started_with(stream.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
         return _start(found.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
-    finally:
-        conf.set(merge_early, before)

@@ -109,3 +109,14 @@ def test_sessions_stream_joins_views_before_they_are_sent_to_one_task(spark, cap
     plan = capsys.readouterr().out
     sent = plan.index("Exchange hashpartitioning(hash_watcher_id")
     assert "MergingSessions" in plan[:sent] and "MergingSessions" in plan[sent:]
+
+
+def test_hourly_stream_keeps_its_small_state_in_few_partitions(spark):
+    src, root = source(spark, FILES), tempfile.mkdtemp(prefix="stream-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = S.hourly_category_views_stream(stream(spark, src), os.path.join(root, "_ck"), os.path.join(root, "out"))
+    run(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before == "8"
+    assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {4}
+    got = spark.read.parquet(os.path.join(root, "out")).select("window_start", "category_name", "n_views").collect()
+    assert {(r[1], r[2]) for r in got} == {("movies", 1), ("kids", 1), ("sports", 1), ("news", 1)}
