@@ -86,14 +86,15 @@ def category_user_counts_stream(stream: DataFrame, checkpoint: str, table: Versi
                                 trigger: dict | None = None) -> StreamingQuery:
     """Distinct valid watchers per category. The first sight of each (watcher,
     category) pair is kept by stateful deduplication, so repeats and late rows count
-    once whenever they arrive; no row is dropped for lateness."""
+    once whenever they arrive; no row is dropped for lateness. Each batch adds its new
+    pairs to the counts in the table."""
     pairs = valid_rows(stream).select(USER, ITEM).dropDuplicates([USER, ITEM])
-    counts = pairs.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_user"))
 
     def sink(batch: DataFrame, batch_id: int):
         if batch_id > table.last_batch():
-            table.replace(batch, batch_id)
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger)
+            new, old = batch.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_user")), table.current()
+            table.replace(new if old is None else old.unionByName(new).groupBy(ITEM).agg(F.sum("n_user").alias("n_user")), batch_id)
+    return _start(pairs.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger)
 
 
 def _basket_state(stream: DataFrame) -> DataFrame:

@@ -120,3 +120,14 @@ def test_hourly_stream_keeps_its_small_state_in_few_partitions(spark):
     assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {4}
     got = spark.read.parquet(os.path.join(root, "out")).select("window_start", "category_name", "n_views").collect()
     assert {(r[1], r[2]) for r in got} == {("movies", 1), ("kids", 1), ("sports", 1), ("news", 1)}
+
+
+def test_counts_stream_keeps_only_pairs_as_state_and_survives_a_restart(spark):
+    src, root = source(spark, FILES[:2]), tempfile.mkdtemp(prefix="stream-")
+    for more in (FILES[2], FILES[0], []):
+        query = S.category_user_counts_stream(stream(spark, src), os.path.join(root, "_c"), S.VersionedTable(spark, root, "counts"))
+        run(query)
+        assert {len(p["stateOperators"]) for p in query.recentProgress if p["numInputRows"]} == {1}
+        spark.createDataFrame(more, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    counts = S.VersionedTable(spark, root, "counts").current()
+    assert sorted(map(tuple, counts.collect())) == [("kids", 1), ("movies", 1), ("news", 2), ("sports", 1)]
